@@ -13,14 +13,18 @@ def drop_missing_target(df: DataFrame, y: str = "arr_delay") -> DataFrame:
     return df.filter(F.col(y).isNotNull() & ~F.isnan(F.col(y)))
 
 
-def dedupe_by_key(df: DataFrame, key: str | Sequence[str] = "row_id") -> DataFrame:
-    """Keep one row per key.  Meant for re-delivered exact copies.
-
-    Runs as a hash aggregate with a map-side partial step, so a key delivered
-    many times collapses inside each task before the shuffle.
+def dedupe_by_key(df: DataFrame, key: str | Sequence[str] = "row_id", exact_copies: bool = True) -> DataFrame:
+    """Keep one row per key, for feeds that re-deliver records.
+
+    With ``exact_copies`` (rows sharing a key are identical), this is a plain
+    ``distinct`` over the given columns: a hash aggregate on the whole row,
+    code-generated, with a map-side partial step, so a record delivered many
+    times collapses inside each task before the shuffle.  Otherwise one
+    arbitrary row per key is kept (``dropDuplicates``, a sort-based aggregate).
+    Project the needed columns first: the fewer columns, the cheaper.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    return df.distinct() if exact_copies else df.dropDuplicates(keys)
 
 
 def trim_range(df: DataFrame, y: str = "arr_delay", lo: float = -120.0, hi: float = 600.0,

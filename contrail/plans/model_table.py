@@ -29,7 +29,9 @@ FLIGHT_COLUMNS = ("row_id", "year", "month", "day", "origin", "dest", "carrier",
 
 def kept_flights(flights: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Distinct flights with a known outcome, with calendar and time-of-day features."""
-    kept = drop_missing_target(flights, cfg.target)
+    needed = ["row_id", "year", "month", "day", "sched_dep_time", "arr_delay", "carrier", "flight",
+              "origin", "dest", "distance", "time_hour"]
+    kept = drop_missing_target(flights.select(*needed), cfg.target)
     kept = dedupe_by_key(kept, cfg.row_id)
     return time_features(kept, cfg).select(*FLIGHT_COLUMNS)
 

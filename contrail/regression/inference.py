@@ -81,7 +81,7 @@ def wald_rows(fit: OlsFit) -> tuple:
     if q == 0:
         return (fit.name, None, 0, fit.n - fit.rank, None)
     f = float(b @ w_pinv @ b) / q
-    return (fit.name, f, q, fit.n - fit.rank, f_sf(f, q, fit.n - fit.rank))
+    return (fit.name, f, int(q), int(fit.n - fit.rank), float(f_sf(f, q, fit.n - fit.rank)))
 
 
 def wald_table(spark: SparkSession, fits: Mapping[str, OlsFit]) -> DataFrame:
@@ -93,9 +93,9 @@ def normality_rows(fit: OlsFit) -> tuple:
     m, n = fit.moments, fit.n
     if not m or m["m2"] <= 0:
         return (fit.name, n, None, None, None, None, None, None)
-    skew = m["m3"] / m["m2"] ** 1.5
-    kurt = m["m4"] / m["m2"] ** 2
-    jb = n * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0) / 6.0
+    skew = float(m["m3"] / m["m2"] ** 1.5)
+    kurt = float(m["m4"] / m["m2"] ** 2)
+    jb = float(n * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0) / 6.0)
     omni = skew_z(skew, n) ** 2 + kurtosis_z(kurt, n) ** 2 if n > 8 else None
     return (fit.name, n, skew, kurt, jb, math.exp(-jb / 2.0), _f(omni),
             math.exp(-omni / 2.0) if omni is not None else None)
