@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, FE_MODEL, WX_MODEL
 from contrail.plans.context import study_for
-from contrail.regression.design import Design, Term, build_design, union_design
-from contrail.regression.linalg import pinv_rank, scale_matrix, solve_min_norm
+from contrail.regression.design import Design, Term, build_design
+from contrail.regression.linalg import scale_matrix, solve_min_norm
 from contrail.regression.ols import fit_grouped, gram_parts, profile
-from contrail.regression.design import linear_predictor
 
 CFG = DEFAULT_CONFIG
 Y = CFG.target
@@ -56,7 +55,9 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
     month over a design with a dummy for every level seen; each fold sums its
     training months and takes the sub-block of its own design (levels and
     baselines from its training months).  A second pass scores every fold at
-    once with one CASE expression per model.
+    once: each fold's coefficients, laid out on the complete design, form one
+    row per test month, broadcast-joined to the rows on ``month``, so the
+    prediction is one fixed-size linear expression per model.
     """
     st = study_for(spark, data_dir)
     specs = list(CFG.models)
@@ -79,7 +80,8 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
     grams = gram_parts(data, design, Y, prof, group_col="month")
     p = len(design.terms)
     names = design.names
-    preds: dict[str, list] = {s.name: [] for s in specs}
+    # Each fold's coefficients, laid out on the complete design (0 for terms the fold lacks).
+    coef: dict[int, dict[str, np.ndarray]] = {}
     meta = {}
     for k in range(first, last + 1):
         months = [m for m in range(1, k) if str(m) in grams]
@@ -92,6 +94,7 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
         if not months or unseen:
             continue
         a = sum(grams[str(m)] for m in months)
+        coef[k] = {}
         for s in specs:
             d = build_design(s, lv)
             idx = [names.index(n) for n in d.names]
@@ -102,27 +105,30 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
             e0 = np.zeros(len(idx))
             e0[0] = 1.0
             beta = sol.beta + prof.ybar * (sol.r @ np.linalg.inv(m) @ e0)
-            preds[s.name].append((k, linear_predictor(d, beta)))
+            full_beta = np.zeros(p)
+            full_beta[idx] = beta
+            coef[k][s.name] = full_beta
+    # One row of coefficients per scored month (at most twelve rows): a bounded broadcast.
+    cols = ["month"] + [f"b_{s.name}_{j}" for s in specs for j in range(p)]
+    rows = [tuple([k] + [float(v) for s in specs for v in coef[k][s.name]]) for k in sorted(coef)]
+    schema = ", ".join(["month int"] + [f"{c} double" for c in cols[1:]])
+    table = spark.createDataFrame(rows, schema)
+    scored_rows = mt.filter(F.col("month").between(first, last)).join(F.broadcast(table), on="month", how="left")
     aggs = [F.count(F.lit(1)).alias("n_test")]
     for s in specs:
-        if preds[s.name]:
-            expr = None
-            for k, e in preds[s.name]:
-                expr = (F.when(F.col("month") == k, e) if expr is None
-                        else expr.when(F.col("month") == k, e))
-            err = F.col(Y) - expr
-            aggs += [F.sqrt(F.avg(err * err)).alias(f"{s.name}__rmse"), F.avg(F.abs(err)).alias(f"{s.name}__mae")]
-        else:
-            aggs += [F.lit(None).cast("double").alias(f"{s.name}__rmse"),
-                     F.lit(None).cast("double").alias(f"{s.name}__mae")]
-    scored = {r["month"]: r for r in
-              mt.filter(F.col("month").between(first, last)).groupBy("month").agg(*aggs).collect()}
+        pred = None
+        for j, t in enumerate(design.terms):
+            term = F.col(f"b_{s.name}_{j}") * t.column()
+            pred = term if pred is None else pred + term
+        err = F.col(Y) - pred
+        aggs += [F.sqrt(F.avg(err * err)).alias(f"{s.name}__rmse"), F.avg(F.abs(err)).alias(f"{s.name}__mae")]
+    scored = {r["month"]: r for r in scored_rows.groupBy("month").agg(*aggs).collect()}
     rows = []
     for s in specs:
         for k in range(first, last + 1):
             r = scored.get(k)
             n_train, unseen = meta[k]
-            ok = r is not None and not unseen and n_train > 0
+            ok = r is not None and k in coef
             rows.append((s.name, k, n_train, int(r["n_test"]) if r else 0,
                          r[f"{s.name}__rmse"] if ok else None, r[f"{s.name}__mae"] if ok else None))
     return spark.createDataFrame(rows, "model string, test_month int, n_train bigint, n_test bigint, "

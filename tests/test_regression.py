@@ -125,3 +125,67 @@ def test_key_effects_and_ranking(spark, data_root):
     ranks = I.level_effects(spark, fits["fe"], "carrier").collect()
     base = [r for r in ranks if r.estimate == 0.0 and r.ci_low == 0.0]
     assert len(base) >= 1 and sorted(r.effect_rank for r in ranks)[0] == 1
+
+
+def test_rolling_backtest_matches_brute_force(spark, data_root):
+    from contrail.config import DEFAULT_CONFIG
+    from contrail.plans.extensions import rolling_month_backtest
+    from contrail.regression.design import build_design
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = {(r.model, r.test_month): r for r in rolling_month_backtest(spark, folder).collect()}
+    mt = study_for(spark, folder).model_table.toPandas()
+    for k in (4, 8, 12):
+        train, test = mt[mt.month < k], mt[mt.month == k]
+        levels = {c: sorted(train[c].unique().tolist(), key=lambda v: str(v).encode()) for c in ("dow", "carrier", "origin")}
+        levels["dow"] = sorted(train["dow"].unique().tolist())
+        unseen = any(not set(test[c]).issubset(levels[c]) for c in ("carrier", "origin"))
+        for spec in DEFAULT_CONFIG.models:
+            r = got[(spec.name, k)]
+            assert r.n_train == len(train) and r.n_test == len(test)
+            if unseen:
+                assert r.rmse is None
+                continue
+            d = build_design(spec, levels)
+            b = np.linalg.pinv(d.matrix(train), rcond=1e-12) @ train["arr_delay"].to_numpy()
+            e = test["arr_delay"].to_numpy() - d.matrix(test) @ b
+            assert math.isclose(r.rmse, float(np.sqrt(np.mean(e ** 2))), rel_tol=1e-7)
+            assert math.isclose(r.mae, float(np.mean(np.abs(e))), rel_tol=1e-7)
+
+
+def test_destination_effects_match_brute_force(spark, data_root):
+    from contrail.config import FE_MODEL
+    from contrail.plans.extensions import fe_model_with_dest_effects
+    from contrail.regression.design import build_design
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = {r.term: r for r in fe_model_with_dest_effects(spark, folder).collect()}
+    train = study_for(spark, folder).train.toPandas()
+    cats = FE_MODEL.categorical + ("dest",)
+    levels = {c: sorted(train[c].unique().tolist(), key=lambda v: str(v).encode() if isinstance(v, str) else v)
+              for c in cats}
+    spec = ModelSpec("d", "arr_delay", FE_MODEL.numeric, cats)
+    d = build_design(spec, levels)
+    b = np.linalg.pinv(d.matrix(train), rcond=1e-12) @ train["arr_delay"].to_numpy()
+    est = dict(zip(d.names, b))
+    assert len(got) == 16 and "is_weekend" not in got
+    for t, r in got.items():
+        assert r.n == len(train)
+        assert math.isclose(r.estimate, est[t], rel_tol=1e-4, abs_tol=1e-6), t
+
+
+def test_per_origin_models_match_brute_force(spark, data_root):
+    from contrail.config import WX_MODEL
+    from contrail.plans.extensions import per_origin_delay_models
+    from contrail.regression.design import build_design
+
+    folder = os.path.join(data_root, "sf0.001")
+    got = per_origin_delay_models(spark, folder).toPandas()
+    train = study_for(spark, folder).train.toPandas()
+    d = build_design(WX_MODEL, {"dow": sorted(train["dow"].unique().tolist())})
+    for origin, part in train.groupby("origin"):
+        b = np.linalg.pinv(d.matrix(part), rcond=1e-12) @ part["arr_delay"].to_numpy()
+        mine = got[got.origin == origin].set_index("term")
+        assert (mine["n"] == len(part)).all()
+        for t, v in zip(d.names, b):
+            assert math.isclose(mine.loc[t, "estimate"], v, rel_tol=1e-6, abs_tol=1e-6), (origin, t)
