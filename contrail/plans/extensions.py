@@ -31,20 +31,21 @@ def per_origin_delay_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "origin string, term string, estimate double, std_error double, n bigint")
 
 
-def _levels_by_month(df: DataFrame, cols) -> dict[int, dict[str, set]]:
-    """Levels of each categorical column present in each month (one small aggregation)."""
+def _levels_by_month(df: DataFrame, cols) -> dict[int, dict[str, dict]]:
+    """Rows per level of each categorical column in each month (one small aggregation)."""
     parts = None
     for c in cols:
-        p = df.select("month", F.lit(c).alias("col"), F.col(c).cast("string").alias("level")).distinct()
+        p = (df.groupBy("month", F.col(c).cast("string").alias("level")).agg(F.count(F.lit(1)).alias("n"))
+             .select("month", F.lit(c).alias("col"), "level", "n"))
         parts = p if parts is None else parts.unionByName(p)
-    out: dict[int, dict[str, set]] = {}
+    out: dict[int, dict[str, dict]] = {}
     types = dict(df.dtypes)
     for r in parts.collect():
         v = r["level"]
         if v is None:
             continue
         v = int(v) if types[r["col"]] == "int" else v
-        out.setdefault(r["month"], {c: set() for c in cols})[r["col"]].add(v)
+        out.setdefault(r["month"], {c: {} for c in cols})[r["col"]][v] = r["n"]
     return out
 
 
@@ -76,7 +77,12 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
     full += [Term(f"{c}[{v}]", "dummy", c, v) for c in cats for v in all_levels[c]]
     design = Design(tuple(full))
     data = mt.select(Y, "month", *design.sources).dropna()
-    prof = profile(data, design, Y)
+    totals = {c: {} for c in cats}
+    for per_month in present.values():
+        for c in cats:
+            for v, n in per_month[c].items():
+                totals[c][v] = totals[c].get(v, 0) + n
+    prof = profile(data, design, Y, totals)
     grams = gram_parts(data, design, Y, prof, group_col="month")
     p = len(design.terms)
     names = design.names

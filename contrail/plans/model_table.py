@@ -51,7 +51,7 @@ def enrich_flights(flights: DataFrame, weather: DataFrame, cfg: StudyConfig = DE
 class ModelTable:
     """The model table and the pieces that built it."""
 
-    enriched: DataFrame          # kept flights joined to weather, before imputation
+    enriched: DataFrame          # kept flights joined to weather (with ``matched``), before imputation
     group_medians: DataFrame     # (origin, month, dep_hour) medians of each measure
     global_medians: dict         # column medians after the group fill
     table: DataFrame             # the model table
@@ -69,7 +69,7 @@ def build_model_table(flights: DataFrame, weather: DataFrame, cfg: StudyConfig =
     output), so they are persisted; the group-median table is small and is
     joined back with a size-checked broadcast.
     """
-    enriched = enrich_flights(flights, weather, cfg)
+    enriched = enrich_flights(flights, weather, cfg, matched="matched")
     if persist:
         enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
     measures = list(cfg.measures)

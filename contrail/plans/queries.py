@@ -22,7 +22,7 @@ from contrail.operators.cleaning import dedupe_by_key, time_split
 from contrail.operators.joins import duplicate_keys
 from contrail.operators.sampling import capped_group_sample, sample_n, top_k
 from contrail.plans.context import study_for
-from contrail.plans.model_table import build_model_table, enrich_flights, imputation_audit
+from contrail.plans.model_table import build_model_table, imputation_audit
 from contrail.regression import inference as I
 from contrail.regression import scoring as S
 from contrail.session import join_small, scratch_path
@@ -53,8 +53,7 @@ def build_model_table_job(spark: SparkSession, data_dir: str, out: str | None =
 
 def weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept flights left-joined to their departure weather, before imputation."""
-    st = study_for(spark, data_dir)
-    e = enrich_flights(st.flights, st.weather, CFG, matched="matched")
+    e = study_for(spark, data_dir).built.enriched
     return e.select("row_id", "origin", "time_hour", "matched", *CFG.measures)
 
 

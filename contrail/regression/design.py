@@ -83,31 +83,40 @@ def _sort_key(v):
     return v.encode("utf-8") if isinstance(v, str) else v
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Distinct non-null levels of each categorical column, in ascending byte order.
+def category_counts(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, dict]:
+    """Rows per non-null level of each categorical column (one job of grouped counts).
 
-    Runs as distributed distinct aggregations; fails clearly when a column has
-    more than ``max_levels`` levels instead of pulling an unbounded list.
+    Fails clearly when a column has more than ``max_levels`` levels instead of
+    pulling an unbounded list to the driver.
     """
     cols = list(cols)
     if not cols:
         return {}
-    parts = [df.select(F.lit(c).alias("col"), F.col(c).cast("string").alias("level"))
-             .where(F.col(c).isNotNull()).distinct() for c in cols]
+    parts = [df.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("level"))
+             .agg(F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("col"), "level", "n") for c in cols]
     allv = reduce(DataFrame.unionByName, parts)
     rows = allv.limit(max_levels * len(cols) + 1).collect()
-    out: dict[str, list] = {c: [] for c in cols}
     types = dict(df.dtypes)
+    out: dict[str, dict] = {c: {} for c in cols}
     for r in rows:
         v = r["level"]
-        out[r["col"]].append(int(v) if types[r["col"]] in ("int", "bigint", "smallint", "tinyint") else v)
+        out[r["col"]][int(v) if types[r["col"]] in ("int", "bigint", "smallint", "tinyint") else v] = r["n"]
     for c in cols:
         if len(out[c]) > max_levels:
             raise TooManyLevels(f"{c} has more than {max_levels} levels")
-        out[c] = sorted(set(out[c]), key=_sort_key)
     return out
 
 
+def sorted_levels(counts: dict[str, dict]) -> dict[str, list]:
+    """Levels in ascending byte order; the first is the baseline."""
+    return {c: sorted(lv, key=_sort_key) for c, lv in counts.items()}
+
+
+def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
+    """Distinct non-null levels of each categorical column, in ascending byte order."""
+    return sorted_levels(category_counts(df, cols, max_levels))
+
+
 def build_design(spec: ModelSpec, levels: dict[str, list]) -> Design:
     """Intercept, numeric terms in order, then dummies per categorical column (baseline dropped)."""
     terms = [Term("Intercept", "intercept")]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.config import ModelSpec
-from contrail.regression.design import Design, build_design, category_levels, union_design
+from contrail.regression.design import Design, build_design, category_counts, sorted_levels, union_design
 from contrail.session import ship_library
 from contrail.regression.linalg import Solution, scale_matrix, solve_min_norm, tri_size, \
     unpack_upper
@@ -45,21 +45,33 @@ class Profile:
     scale: np.ndarray
 
 
-def profile(data: DataFrame, design: Design, target: str) -> Profile:
-    """Row count, outcome mean, and each term's mean and population std (one aggregate)."""
+def profile(data: DataFrame, design: Design, target: str, counts: dict | None = None) -> Profile:
+    """Row count, outcome mean, and each term's mean and population std.
+
+    Numeric terms take one plain aggregate; a dummy's mean and std follow
+    from its level's row count (share p: mean p, std sqrt(p (1 - p))), so
+    ``counts`` (from :func:`category_counts` over the same rows) saves
+    aggregating a 0/1 column per level.
+    """
     aggs = [F.count(F.lit(1)).alias("n"), F.avg(target).alias("ybar")]
     for k, t in enumerate(design.terms):
-        aggs += [F.avg(t.column()).alias(f"m{k}"), F.stddev_pop(t.column()).alias(f"s{k}")]
+        if t.kind == "numeric" or (t.kind == "dummy" and counts is None):
+            aggs += [F.avg(t.column()).alias(f"m{k}"), F.stddev_pop(t.column()).alias(f"s{k}")]
     row = data.agg(*aggs).collect()[0]
+    n = int(row["n"])
     p = len(design.terms)
-    mean = np.array([row[f"m{k}"] or 0.0 for k in range(p)], dtype=float)
-    scale = np.array([row[f"s{k}"] or 0.0 for k in range(p)], dtype=float)
+    mean, scale = np.zeros(p), np.ones(p)
     for k, t in enumerate(design.terms):
         if t.kind == "intercept":
-            mean[k], scale[k] = 0.0, 1.0
-        elif not scale[k] > 1e-12 * max(1.0, abs(mean[k])):
-            scale[k] = 1.0
-    return Profile(int(row["n"]), float(row["ybar"] or 0.0), mean, scale)
+            continue
+        if t.kind == "dummy" and counts is not None:
+            share = counts.get(t.source, {}).get(t.level, 0) / n if n else 0.0
+            m, s = share, math.sqrt(max(share * (1.0 - share), 0.0))
+        else:
+            m, s = row[f"m{k}"] or 0.0, row[f"s{k}"] or 0.0
+        mean[k] = m
+        scale[k] = s if s > 1e-12 * max(1.0, abs(m)) else 1.0
+    return Profile(n, float(row["ybar"] or 0.0), mean, scale)
 
 
 def _z(pdf: pd.DataFrame, design: Design, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
@@ -259,20 +271,25 @@ def _model_frame(train: DataFrame, design: Design, target: str, extra: Sequence[
 
 
 def fit_nested(train: DataFrame, specs: Sequence[ModelSpec], levels: dict | None = None) -> dict[str, OlsFit]:
-    """Fit several models on one shared set of rows (those complete for the widest design)."""
+    """Fit several models on one shared set of rows (those complete for the widest design).
+
+    Four jobs for all models together: level counts, profile, Gram, robust.
+    """
     target = specs[0].target
-    cats = []
+    cats, numerics = [], []
     for s in specs:
         cats += [c for c in s.categorical if c not in cats]
+        numerics += [c for c in s.numeric if c not in numerics]
+    data = train.select(target, *dict.fromkeys(numerics + cats)).dropna()
+    counts = category_counts(data, cats)
     if levels is None:
-        levels = category_levels(train, cats)
+        levels = sorted_levels(counts)
     designs = {s.name: build_design(s, levels) for s in specs}
     full = union_design(list(designs.values()))
-    data = _model_frame(train, full, target)
-    prof = profile(data, full, target)
-    gram = gram_parts(data, full, target, prof)[""] if prof.n else None
-    if gram is None:
+    prof = profile(data, full, target, counts)
+    if not prof.n:
         raise ValueError("no complete training rows")
+    gram = gram_parts(data, full, target, prof)[""]
     p = len(full.terms)
     sols, parts, subs, ms = {}, [], {}, {}
     for name, d in designs.items():
@@ -299,13 +316,15 @@ def specs_by(specs: Sequence[ModelSpec], name: str) -> ModelSpec:
 
 def fit_grouped(train: DataFrame, spec: ModelSpec, group_col: str,
                 levels: dict | None = None) -> dict[str, OlsFit]:
-    """Fit one model separately within each group of ``group_col`` (two passes for all groups)."""
+    """Fit one model separately within each group of ``group_col`` (the same four jobs for all groups)."""
     target = spec.target
+    data = _model_frame(train, build_design(spec, {c: [] for c in spec.categorical}), target,
+                        extra=list(spec.categorical) + [group_col])
+    counts = category_counts(data, spec.categorical)
     if levels is None:
-        levels = category_levels(train, spec.categorical)
+        levels = sorted_levels(counts)
     design = build_design(spec, levels)
-    data = _model_frame(train, design, target, extra=[group_col])
-    prof = profile(data, design, target)
+    prof = profile(data, design, target, counts)
     grams = gram_parts(data, design, target, prof, group_col=group_col)
     p = len(design.terms)
     icpt = [k for k, t in enumerate(design.terms) if t.kind == "intercept"]
@@ -316,9 +335,6 @@ def fit_grouped(train: DataFrame, spec: ModelSpec, group_col: str,
         sols[g] = sol
         parts.append(ModelPart(f"{spec.name}|{g}", list(range(p)), sol.gamma, sol.pinv_z, group=g))
     rob = robust_parts(data, design, target, prof, parts, group_col=group_col)
-    out = {}
-    for g, sol in sols.items():
-        a = grams[g]
-        ybar_g = prof.ybar  # the group's rows were centred on the overall mean
-        out[g] = _finish(spec.name, design, levels, sol, m, a, rob[f"{spec.name}|{g}"], ybar_g, group=g)
-    return out
+    # Every group's rows were centred on the overall outcome mean.
+    return {g: _finish(spec.name, design, levels, sol, m, grams[g], rob[f"{spec.name}|{g}"], prof.ybar, group=g)
+            for g, sol in sols.items()}
