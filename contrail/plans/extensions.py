@@ -150,8 +150,9 @@ def absorbed_fixed_effects(train: DataFrame, numeric, categorical, y: str):
 
     Dummy columns are one-hot, so every block of X'X is a grouped aggregate:
     level counts per categorical (and per pair of categoricals), sums of the
-    centred numerics per level, and the numeric cross products.  None of it
-    materialises a dense per-row design; the driver receives a matrix of
+    centred numerics per level, and the numeric cross products.  Three jobs
+    (means, numeric cross products, one grouping-sets pass for all level
+    blocks) and no dense per-row design; the driver receives a matrix of
     (levels + numerics)^2 entries and solves it exactly.
     Returns (estimates by term name, identified flags by name, n).
     """
@@ -167,16 +168,22 @@ def absorbed_fixed_effects(train: DataFrame, numeric, categorical, y: str):
                     for j, b in enumerate(cols) if j >= i],
                   *[F.sum(zc[a] * yc).alias(f"{i}_y") for i, a in enumerate(cols)],
                   F.sum(yc * yc).alias("yy")).collect()[0]
-    levels = {}
-    per_level = {}
+    # Per-level sums and level-pair counts for every categorical in one grouping-sets pass.
+    sets = [[F.col(c)] for c in categorical] + [[F.col(a), F.col(b)] for a, b in combinations(categorical, 2)]
+    blocks_df = data.groupingSets(sets, *categorical).agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(zc[a]).alias(f"s{i}") for i, a in enumerate(cols)],
+        F.sum(yc).alias("sy"), *[F.grouping(c).alias(f"g_{c}") for c in categorical])
+    levels, per_level, pairs = {}, {c: {} for c in categorical}, {}
+    for r in blocks_df.collect():
+        active = [c for c in categorical if r[f"g_{c}"] == 0]
+        if len(active) == 1:
+            per_level[active[0]][r[active[0]]] = r
+        elif len(active) == 2:
+            pairs.setdefault((active[0], active[1]), {})[(r[active[0]], r[active[1]])] = r["n"]
     for c in categorical:
-        rows = (data.groupBy(c).agg(*[F.sum(zc[a]).alias(f"s{i}") for i, a in enumerate(cols)],
-                                    F.sum(yc).alias("sy")).collect())
-        levels[c] = _sort([r[c] for r in rows])[1:]   # the first level is the baseline
-        per_level[c] = {r[c]: r for r in rows}
-    pairs = {}
+        levels[c] = _sort(per_level[c])[1:]   # the first level is the baseline
     for a, b in combinations(categorical, 2):
-        pairs[(a, b)] = {(r[a], r[b]): r["n"] for r in data.groupBy(a, b).agg(F.count(F.lit(1)).alias("n")).collect()}
+        pairs.setdefault((a, b), {})
     names = [f"{c}" if c != "1" else "Intercept" for c in cols]
     blocks = [(None, c) for c in cols]
     for c in categorical:
