@@ -10,12 +10,12 @@ import os
 import threading
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.operators.cleaning import time_split
 from contrail.plans.model_table import ModelTable, build_model_table
+from contrail.session import materialize
 from contrail.sources.readers import read_table
 
 
@@ -44,7 +44,12 @@ class DelayStudy:
 
     @cached_property
     def model_table(self) -> DataFrame:
-        return self.built.table.persist(StorageLevel.MEMORY_AND_DISK)
+        """The model table, written once to the shared checkpoint folder and read back.
+
+        Writing it cuts the lineage (dedup, join, medians) that a lost executor
+        would otherwise recompute, and later jobs get Parquet column pruning.
+        """
+        return materialize(self.built.table, "model_table")
 
     @cached_property
     def split(self) -> tuple[DataFrame, DataFrame]:
