@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contrail.config import (DEFAULT_CONFIG, EXPORT_COLUMNS, KEY_EFFECT_TERMS, MODEL_TABLE_COLUMNS,
-                             MONTH_LABELS, PEAK_LABELS, WEEKDAY_LABELS)
+from contrail.config import (DEFAULT_CONFIG, EXPORT_COLUMNS, KEY_EFFECT_TERMS, MONTH_LABELS, PEAK_LABELS,
+                             WEEKDAY_LABELS)
 from contrail.functions.features import time_features
 from contrail.operators import aggregates as A
 from contrail.operators import distributions as D
 from contrail.operators import quality as Q
-from contrail.operators.cleaning import dedupe_by_key, time_split
+from contrail.operators.cleaning import dedupe_by_key
 from contrail.operators.joins import duplicate_keys
 from contrail.operators.sampling import capped_group_sample, sample_n, top_k
 from contrail.plans.context import study_for
@@ -27,7 +27,7 @@ from contrail.regression import inference as I
 from contrail.regression import scoring as S
 from contrail.session import join_small, scratch_path
 from contrail.sources.readers import load_report, read_raw, table_path
-from contrail.sources.schemas import FLIGHTS_SCHEMA, WEATHER_SCHEMA
+from contrail.sources.schemas import FLIGHTS_SCHEMA
 from contrail.sources.sinks import export_csv, partition_counts, read_csv, write_table
 
 CFG = DEFAULT_CONFIG
@@ -394,3 +394,21 @@ def approx_weather_imputation(spark, data_dir):
     b = build_model_table(st.flights, st.weather, CFG, approx=True)
     measures = [m for m in CFG.measures if m != "wind_dir"]
     return b.table.select("row_id", *measures)
+
+
+# ---- further views of the study --------------------------------------------------------------
+
+def delay_by_carrier_month(spark, data_dir):
+    """Count and mean delay per carrier and month: each airline's seasonal profile."""
+    return A.grouped_stats(_mt(spark, data_dir), ["carrier", "month"], Y, std=False)
+
+
+def residual_by_origin_month(spark, data_dir):
+    """Mean fixed-effects residual per airport and month over all model-table rows
+    (training and test months), showing where and when the model under-predicts.
+    A carrier or origin unseen in the training months fails the job, as in scoring."""
+    st = study_for(spark, data_dir)
+    r = S.residuals(st.model_table, st.fits["fe"], Y, strict=True)
+    return r.groupBy("origin", "month").agg(F.count(F.lit(1)).alias("n"),
+                                            F.avg("residual").alias("mean_residual"),
+                                            F.avg(F.abs("residual")).alias("mean_abs_residual"))

@@ -43,9 +43,9 @@ def holdout_metrics(test: DataFrame, fits: Mapping[str, OlsFit], y: str = "arr_d
     return wide.selectExpr("n_test", f"stack({len(fits)}, {stack}) as (model, test_rmse, test_mae)")
 
 
-def residuals(df: DataFrame, fit: OlsFit, y: str = "arr_delay") -> DataFrame:
-    """Training rows with ``fitted`` and ``residual`` columns."""
-    return df.withColumn("fitted", prediction(fit, strict=False)).withColumn("residual", F.col(y) - F.col("fitted"))
+def residuals(df: DataFrame, fit: OlsFit, y: str = "arr_delay", strict: bool = False) -> DataFrame:
+    """Rows with ``fitted`` and ``residual`` columns (``strict``: unseen levels fail the job)."""
+    return df.withColumn("fitted", prediction(fit, strict=strict)).withColumn("residual", F.col(y) - F.col("fitted"))
 
 
 def residual_table(train: DataFrame, fit: OlsFit, y: str = "arr_delay", id_col: str = "row_id") -> DataFrame:

@@ -189,3 +189,19 @@ def test_per_origin_models_match_brute_force(spark, data_root):
         assert (mine["n"] == len(part)).all()
         for t, v in zip(d.names, b):
             assert math.isclose(mine.loc[t, "estimate"], v, rel_tol=1e-6, abs_tol=1e-6), (origin, t)
+
+
+def test_residual_by_origin_month_matches_pandas(spark, data_root):
+    from contrail.plans.queries import residual_by_origin_month
+
+    folder = os.path.join(data_root, "sf0.001")
+    st = study_for(spark, folder)
+    f = st.fits["fe"]
+    mt = st.model_table.toPandas()
+    mt = mt[mt.carrier.isin(f.levels["carrier"]) & mt.origin.isin(f.levels["origin"])]
+    mt = mt.assign(residual=mt["arr_delay"] - f.design.matrix(mt) @ f.beta)
+    want = mt.groupby(["origin", "month"])["residual"].agg(["count", "mean"]).reset_index()
+    got = residual_by_origin_month(spark, folder).toPandas().merge(want, on=["origin", "month"])
+    assert len(got) == len(want)
+    assert (got["n"] == got["count"]).all()
+    assert np.allclose(got["mean_residual"], got["mean"], rtol=1e-9, atol=1e-9)
