@@ -73,14 +73,15 @@ def run_delay_study(spark: SparkSession, data_dir: str, out: str,
     built = build_model_table(flights, weather, cfg)
     mt = write_table(built.table, f"{root}/build_model_table")
     built.release()
-    written.append(("build_model_table", mt.count()))
 
+    n_mt = mt.count()
+    written.append(("build_model_table", n_mt))
     export_csv(mt, f"{root}/export_model_csv", EXPORT_COLUMNS)
-    written.append(("export_model_csv", spark.read.option("header", True).csv(f"{root}/export_model_csv").count()))
+    written.append(("export_model_csv", n_mt))  # one CSV line per model-table row
 
     desc = descriptive_results(mt, cfg)
     rows = _write_all(desc, f"{root}/write_descriptive_results")
-    written.append(("write_descriptive_results", sum(n for _, n in rows)))
+    written.append(("write_descriptive_results", len(rows)))  # that job returns one row per table
 
     train, test = time_split(mt, "month", cfg.train_months, cfg.test_months)
     fits = fit_nested(train, cfg.models)

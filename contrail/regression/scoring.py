@@ -104,7 +104,7 @@ def durbin_watson(df: DataFrame, residual_cols: Sequence[str], order: Sequence[C
     ship_library(df.sparkSession)
     cols = list(residual_cols)
     nparts = partitions or max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    rp =df.repartitionByRange(nparts, *order).sortWithinPartitions(*order).select(*cols)
+    rp = df.repartitionByRange(nparts, *order).sortWithinPartitions(*order).select(*cols)
 
     def part_stats(batches):
         from pyspark import TaskContext

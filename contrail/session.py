@@ -56,23 +56,41 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 _SHIPPED: set[str] = set()
 
 
+def _executors_import_package(spark: SparkSession) -> bool:
+    def probe(batches):
+        import importlib.util
+
+        import pandas as pd
+        for _ in batches:
+            pass
+        yield pd.DataFrame({"ok": [importlib.util.find_spec("contrail") is not None]})
+
+    return all(r["ok"] for r in spark.range(1).mapInPandas(probe, "ok boolean").collect())
+
+
 def ship_library(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (once per SparkContext).
+    """Make sure Python workers can import this package (checked once per SparkContext).
 
     Steps that run Python inside tasks (Arrow batches through NumPy) need the
-    package on the executors; when it is not installed there, a zip of it is
-    added with ``addPyFile``.
+    package on the executors.  On a cluster it must be installed there (or
+    passed with ``--py-files``); in local mode a zip of it is added with
+    ``addPyFile``.
     """
     sc = spark.sparkContext
     app = sc.applicationId
     if app in _SHIPPED:
         return
+    if _executors_import_package(spark):
+        _SHIPPED.add(app)
+        return
+    if not sc.master.startswith("local"):
+        raise RuntimeError("install contrail on the executors or pass it with --py-files")
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = checkpoint_root(spark)
     local_root = root[len("file:"):] if root.startswith("file:") else root
-    if "://" in local_root or not os.path.isdir(os.path.dirname(local_root.rstrip("/")) or "/"):
+    if "://" in local_root:
         local_root = tempfile.mkdtemp(prefix="contrail-lib-")
     os.makedirs(local_root, exist_ok=True)
     zpath = os.path.join(local_root, f"contrail-{uuid.uuid4().hex}.zip")
