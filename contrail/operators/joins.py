@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.session import BROADCAST_ROW_LIMIT
+from contrail.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 
 class DuplicateKeyError(ValueError):
@@ -65,7 +65,8 @@ def enrich_left(facts: DataFrame, dim: DataFrame, on: Sequence[str], validate: b
 
     With ``validate`` the dimension is de-duplicated and checked first (rows
     with a null key cannot match, as in SQL).  The dimension is broadcast only
-    when its checked row count is below ``row_limit``; otherwise Spark shuffles.
+    when its checked row count is within ``row_limit`` and its estimated size
+    within the byte bound; otherwise Spark shuffles.
     ``matched`` names an optional boolean column that is true when a row matched.
     """
     on = list(on)
@@ -75,7 +76,7 @@ def enrich_left(facts: DataFrame, dim: DataFrame, on: Sequence[str], validate: b
         n = dim.count()
     if matched:
         dim = dim.withColumn(matched, F.lit(True))
-    side = F.broadcast(dim) if n <= row_limit else dim
+    side = broadcast_if_small(dim, n, row_limit)
     out = facts.join(side, on=on, how="left")
     if matched:
         out = out.withColumn(matched, F.coalesce(F.col(matched), F.lit(False)))

@@ -8,9 +8,48 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Rows below which a materialised side is small enough to broadcast.
 BROADCAST_ROW_LIMIT = 2_000_000
+# Estimated bytes above which a side is shuffled instead of broadcast, whatever its row count.
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
+
+# Bytes per value of the fixed-width types; strings and nested values use a nominal width.
+_FIXED_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
+                T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8,
+                T.TimestampNTZType: 8}
+_STRING_WIDTH = 20
+_NESTED_WIDTH = 100
+
+
+def _value_bytes(dt: T.DataType) -> int:
+    for kind, width in _FIXED_WIDTH.items():
+        if isinstance(dt, kind):
+            return width
+    if isinstance(dt, T.DecimalType):
+        return 8 if dt.precision <= 18 else 16
+    if isinstance(dt, (T.StringType, T.BinaryType)):
+        return _STRING_WIDTH
+    if isinstance(dt, T.StructType):
+        return sum(_value_bytes(f.dataType) for f in dt.fields)
+    return _NESTED_WIDTH
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Rough in-memory size of ``rows`` rows of ``df`` (8 bytes of row overhead plus value widths)."""
+    return rows * (8 + sum(_value_bytes(f.dataType) for f in df.schema.fields))
+
+
+def broadcast_if_small(df: DataFrame, rows: int, row_limit: int = BROADCAST_ROW_LIMIT,
+                       byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its counted ``rows`` and estimated bytes are both in bounds.
+
+    Otherwise ``df`` is returned as it is and the join shuffles both sides.
+    """
+    if rows <= row_limit and estimated_bytes(df, rows) <= byte_limit:
+        return F.broadcast(df)
+    return df
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,7 +69,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
         root = tempfile.mkdtemp(prefix="contrail-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
@@ -110,9 +148,7 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "left",
     """Join ``big`` to a side expected to be small, broadcasting it only when checked.
 
     ``small`` is counted first (callers pass an aggregate or a dimension, so the
-    count is cheap); below ``row_limit`` rows it is broadcast, otherwise the
-    join is left to a shuffle join.
+    count is cheap); within ``row_limit`` rows and the byte bound it is
+    broadcast, otherwise the join is left to a shuffle join.
     """
-    n = small.count()
-    side = F.broadcast(small) if n <= row_limit else small
-    return big.join(side, on=on, how=how)
+    return big.join(broadcast_if_small(small, small.count(), row_limit), on=on, how=how)

@@ -25,7 +25,7 @@ from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.functions.features import scheduled_hour
 from contrail.operators.cleaning import drop_missing_target, trim_range
 from contrail.operators.joins import unique_dimension
-from contrail.session import scratch_path
+from contrail.session import broadcast_if_small, scratch_path
 from contrail.sources.readers import nan_to_null, read_table
 from contrail.sources.schemas import FLIGHTS_SCHEMA
 
@@ -96,7 +96,7 @@ def enriched_flights_query(spark: SparkSession, source: str, weather: DataFrame,
     """
     flights = flight_stream(spark, source, files_per_batch).dropDuplicates([cfg.row_id])
     dim, n = unique_dimension(weather.select(*cfg.join_keys, *cfg.measures), cfg.join_keys)
-    side = F.broadcast(dim) if n <= 2_000_000 else dim
+    side = broadcast_if_small(dim, n)
     enriched = (flights.select(*ENRICHED_COLUMNS).join(side, on=list(cfg.join_keys), how="left")
                 .select(*ENRICHED_COLUMNS, *cfg.measures))
     w = (enriched.writeStream.outputMode("append").format("parquet").option("path", out)

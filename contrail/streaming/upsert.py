@@ -32,6 +32,7 @@ from contrail.operators.impute import column_medians, group_medians, impute_glob
     impute_group_median
 from contrail.operators.joins import unique_dimension
 from contrail.plans.model_table import kept_flights
+from contrail.session import broadcast_if_small
 from contrail.streaming.jobs import flight_stream
 
 
@@ -55,7 +56,11 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def merge_batch(spark: SparkSession, batch: DataFrame, weather_dim: DataFrame, out: str,
                 cfg: StudyConfig = DEFAULT_CONFIG) -> None:
-    """Merge one batch of raw flight records into the model table under ``out``."""
+    """Merge one batch of raw flight records into the model table under ``out``.
+
+    ``weather_dim`` is the checked weather dimension, already marked for
+    broadcast when its size allows.
+    """
     base_path, gm_path, mt_path = f"{out}/base", f"{out}/group_medians", f"{out}/model_table"
     glob_path = f"{out}/column_medians"
     measures = list(cfg.measures)
@@ -68,7 +73,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, weather_dim: DataFrame, o
     if has_base:
         seen = spark.read.parquet(base_path).filter(F.col("month").isin(months)).select(cfg.row_id)
         new = new.join(seen, on=cfg.row_id, how="left_anti")
-    enriched = new.join(F.broadcast(weather_dim), on=list(cfg.join_keys), how="left")
+    enriched = new.join(weather_dim, on=list(cfg.join_keys), how="left")
     enriched.write.mode("append").partitionBy("month").parquet(base_path)
     new.unpersist()
 
@@ -100,7 +105,8 @@ def upsert_query(spark: SparkSession, source: str, weather: DataFrame, out: str,
                  cfg: StudyConfig = DEFAULT_CONFIG, files_per_batch: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Start the streaming upsert of flight records from ``source`` into ``out``."""
-    dim, _ = unique_dimension(weather.select(*cfg.join_keys, *cfg.measures), cfg.join_keys)
+    dim, n = unique_dimension(weather.select(*cfg.join_keys, *cfg.measures), cfg.join_keys)
+    dim = broadcast_if_small(dim, n)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         merge_batch(spark, batch, dim, out, cfg)

@@ -211,3 +211,19 @@ def test_normal_quantile(spark):
     got = spark.createDataFrame([(p,) for p in ps], "p double").select(normal_quantile(F.col("p")).alias("q")).collect()
     for g, e in zip(got, expect):
         assert math.isclose(g.q, e, rel_tol=1e-12, abs_tol=1e-12)
+
+
+def test_broadcast_needs_rows_and_bytes_in_bounds(spark):
+    from contrail.session import broadcast_if_small, estimated_bytes
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "k int, s string, v double")
+    # 8 bytes of row overhead + int 4 + string 20 + double 8
+    assert estimated_bytes(df, 10) == 400
+    hinted = "broadcast" in broadcast_if_small(df, 10)._jdf.queryExecution().logical().toString().lower()
+    assert hinted
+    too_wide = broadcast_if_small(df, 10, byte_limit=399)
+    assert "broadcast" not in too_wide._jdf.queryExecution().logical().toString().lower()
+    too_long = broadcast_if_small(df, 10, row_limit=9)
+    assert "broadcast" not in too_long._jdf.queryExecution().logical().toString().lower()
+    joined = spark.range(100).select(F.col("id").cast("int").alias("k")).join(broadcast_if_small(df, 1), "k")
+    assert joined.count() == 1
