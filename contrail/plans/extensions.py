@@ -57,8 +57,9 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
     training months and takes the sub-block of its own design (levels and
     baselines from its training months).  A second pass scores every fold at
     once: each fold's coefficients, laid out on the complete design, form one
-    row per test month, broadcast-joined to the rows on ``month``, so the
-    prediction is one fixed-size linear expression per model.
+    row per test month (slopes as columns, dummy effects as one level map per
+    categorical), broadcast-joined to the rows on ``month``, so the prediction
+    is one fixed-size expression per model.
     """
     st = study_for(spark, data_dir)
     specs = list(CFG.models)
@@ -115,18 +116,38 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
             full_beta[idx] = beta
             coef[k][s.name] = full_beta
     # One row of coefficients per scored month (at most twelve rows): a bounded broadcast.
-    cols = ["month"] + [f"b_{s.name}_{j}" for s in specs for j in range(p)]
-    rows = [tuple([k] + [float(v) for s in specs for v in coef[k][s.name]]) for k in sorted(coef)]
-    schema = ", ".join(["month int"] + [f"{c} double" for c in cols[1:]])
-    table = spark.createDataFrame(rows, schema)
+    # Intercept and numeric slopes are columns; each categorical's dummy effects are one
+    # level -> coefficient map, so a prediction is a few lookups instead of a comparison per level.
+    dense = [(j, t) for j, t in enumerate(design.terms) if t.kind != "dummy"]
+    fields = ["month int"]
+    for s in specs:
+        fields += [f"b_{s.name}_{j} double" for j, _ in dense]
+        fields += [f"m_{s.name}_{c} map<string, double>" for c in cats]
+    rows = []
+    for k in sorted(coef):
+        row = [k]
+        for s in specs:
+            b = coef[k][s.name]
+            row += [float(b[j]) for j, _ in dense]
+            row += [{str(t.level): float(b[j]) for j, t in enumerate(design.terms)
+                     if t.kind == "dummy" and t.source == c} for c in cats]
+        rows.append(tuple(row))
+    table = spark.createDataFrame(rows, ", ".join(fields))
     scored_rows = mt.filter(F.col("month").between(first, last)).join(F.broadcast(table), on="month", how="left")
-    aggs = [F.count(F.lit(1)).alias("n_test")]
+    errors = {}
     for s in specs:
         pred = None
-        for j, t in enumerate(design.terms):
+        for j, t in dense:
             term = F.col(f"b_{s.name}_{j}") * t.column()
             pred = term if pred is None else pred + term
-        err = F.col(Y) - pred
+        for c in cats:
+            effect = F.try_element_at(F.col(f"m_{s.name}_{c}"), F.col(c).cast("string"))
+            pred = pred + F.coalesce(effect, F.lit(0.0))
+        errors[f"__err_{s.name}"] = F.col(Y) - pred
+    scored_rows = scored_rows.withColumns(errors)
+    aggs = [F.count(F.lit(1)).alias("n_test")]
+    for s in specs:
+        err = F.col(f"__err_{s.name}")
         aggs += [F.sqrt(F.avg(err * err)).alias(f"{s.name}__rmse"), F.avg(F.abs(err)).alias(f"{s.name}__mae")]
     scored = {r["month"]: r for r in scored_rows.groupBy("month").agg(*aggs).collect()}
     rows = []
