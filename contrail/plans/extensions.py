@@ -177,7 +177,7 @@ def absorbed_fixed_effects(train: DataFrame, numeric, categorical, y: str):
     (levels + numerics)^2 entries and solves it exactly.
     Returns (estimates by term name, identified flags by name, n).
     """
-    data = train.select(y, *numeric, *categorical).dropna().cache()
+    data = train.select(y, *numeric, *categorical).dropna()
     means = data.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("ybar"),
                      *[F.avg(c).alias(c) for c in numeric]).collect()[0]
     n = int(means["n"])
@@ -235,7 +235,6 @@ def absorbed_fixed_effects(train: DataFrame, numeric, categorical, y: str):
     d = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))
     m = np.diag(1.0 / d)
     sol = solve_min_norm(m @ g @ m, m @ gy, m)
-    data.unpersist()
     return dict(zip(names, sol.beta)), dict(zip(names, sol.identified)), n
 
 

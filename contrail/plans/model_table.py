@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from contrail.operators.cleaning import dedupe_by_key, drop_missing_target, trim
 from contrail.operators.impute import column_medians, group_medians, impute_global_median, \
     impute_group_median
 from contrail.operators.joins import enrich_left
+from contrail.session import materialize
 
 FLIGHT_COLUMNS = ("row_id", "year", "month", "day", "origin", "dest", "carrier", "flight",
                   "distance", "time_hour", "arr_delay", "dep_hour", "is_peak", "is_redeye",
@@ -66,12 +66,14 @@ def build_model_table(flights: DataFrame, weather: DataFrame, cfg: StudyConfig =
     """Build the model table (lazy apart from the median aggregates it needs).
 
     The enriched flights are read three times (group medians, column medians,
-    output), so they are persisted; the group-median table is small and is
-    joined back with a size-checked broadcast.
+    output), so with ``persist`` they are written once to the shared
+    checkpoint folder and read back: the dedup shuffle and the join run once,
+    and a lost executor costs only its running tasks.  The group-median table
+    is small and is joined back with a size-checked broadcast.
     """
     enriched = enrich_flights(flights, weather, cfg, matched="matched")
     if persist:
-        enriched = enriched.persist(StorageLevel.MEMORY_AND_DISK)
+        enriched = materialize(enriched, "enriched_flights")
     measures = list(cfg.measures)
     gm = group_medians(enriched, measures, cfg.group_keys, approx=approx).cache()
     filled = impute_group_median(enriched, measures, cfg.group_keys, medians=gm)

@@ -360,7 +360,7 @@ def prediction_error_histogram(spark, data_dir):
 
 def error_trend(spark, data_dir):
     st = study_for(spark, data_dir)
-    e = S.error_table(st.test, st.fits["fe"], Y).cache()
+    e = S.error_table(st.test, st.fits["fe"], Y)
     slope, icpt = S.trend_line(e, "abs_error", Y)
     return e.select("row_id", Y, "abs_error", F.lit(slope).cast("double").alias("slope"),
                     F.lit(icpt).cast("double").alias("intercept"),
