@@ -12,11 +12,23 @@ from pyspark.sql import types as T
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
+def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df`` laid out for a write partitioned on ``keys``.
+
+    The rebalance hint has adaptive execution shuffle rows by the keys, split a
+    hot key value over several tasks and merge small ones, so each partition
+    folder gets a few files of the advisory size instead of one file per
+    upstream task.
+    """
+    return df.hint("rebalance", *keys)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` as Parquet (replacing ``path``) and return the table read back."""
-    w = df.write.mode("overwrite")
     if partition_by:
-        w = w.partitionBy(*partition_by)
+        w = rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
+    else:
+        w = df.write.mode("overwrite")
     w.parquet(path)
     return df.sparkSession.read.parquet(path)
 

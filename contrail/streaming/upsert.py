@@ -33,6 +33,7 @@ from contrail.operators.impute import column_medians, group_medians, impute_glob
 from contrail.operators.joins import unique_dimension
 from contrail.plans.model_table import kept_flights
 from contrail.session import broadcast_if_small
+from contrail.sources.sinks import rebalanced
 from contrail.streaming.jobs import flight_stream
 
 
@@ -74,13 +75,13 @@ def merge_batch(spark: SparkSession, batch: DataFrame, weather_dim: DataFrame, o
         seen = spark.read.parquet(base_path).filter(F.col("month").isin(months)).select(cfg.row_id)
         new = new.join(seen, on=cfg.row_id, how="left_anti")
     enriched = new.join(weather_dim, on=list(cfg.join_keys), how="left")
-    enriched.write.mode("append").partitionBy("month").parquet(base_path)
+    rebalanced(enriched, ["month"]).write.mode("append").partitionBy("month").parquet(base_path)
     new.unpersist()
 
     base = spark.read.parquet(base_path)
     touched = base.filter(F.col("month").isin(months))
     gm = group_medians(touched, measures, cfg.group_keys)
-    (gm.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(gm, ["month"]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("month").parquet(gm_path))
     all_gm = spark.read.parquet(gm_path).cache()
     glob = column_medians(impute_group_median(base, measures, cfg.group_keys, medians=all_gm), measures)
@@ -95,8 +96,8 @@ def merge_batch(spark: SparkSession, batch: DataFrame, weather_dim: DataFrame, o
     filled = impute_global_median(impute_group_median(part, measures, cfg.group_keys, medians=all_gm),
                                   measures, glob)
     mt = trim_range(threshold_flags(filled, cfg.flags), cfg.target, cfg.trim_low, cfg.trim_high)
-    (mt.select(*MODEL_TABLE_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("month").parquet(mt_path))
+    (rebalanced(mt.select(*MODEL_TABLE_COLUMNS), ["month"]).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(mt_path))
     _write_text(spark, glob_path, json.dumps(glob))
     all_gm.unpersist()
 
