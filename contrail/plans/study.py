@@ -2,8 +2,9 @@
 
 :func:`run_delay_study` takes an input folder and an output folder.  The model
 table is written first and every later step reads that written copy, so the
-raw join and imputation run once.  Each result replaces its own folder, so a
-rerun after a stop leaves no partial or doubled results.
+raw join and imputation run once.  Each result is a new committed version in
+its own folder (see :mod:`contrail.sources.sinks`), so a rerun after a stop
+replaces every result with no partial or doubled results.
 """
 
 from __future__ import annotations

@@ -1,8 +1,17 @@
-"""Result writers.  Every writer replaces its target folder wholly, so a rerun after
-a stopped run leaves neither partial nor doubled output."""
+"""Result writers.
+
+Every write goes to a new version folder inside its target (``_v-<time>-<id>``,
+hidden from plain folder reads by its leading underscore) and never removes
+what is already there.  A version counts once Spark has committed it (its
+``_SUCCESS`` marker); readers take the newest committed version, so a rerun
+replaces earlier results and a stopped run's unfinished folder is ignored:
+no partial and no doubled output.
+"""
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +19,50 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+VERSION_PREFIX = "_v-"
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def new_version(path: str) -> str:
+    """A fresh version folder inside ``path``; names sort by creation time."""
+    return f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest version folder inside ``path`` whose write was committed, if any."""
+    fs, root = _hadoop_path(spark, path)
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root)
+                    if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)), reverse=True)
+    for name in names:
+        folder = f"{path.rstrip('/')}/{name}"
+        if fs.exists(_hadoop_path(spark, f"{folder}/_SUCCESS")[1]):
+            return folder
+    return None
+
+
+def committed_folder(spark: SparkSession, path: str) -> str:
+    folder = latest_version(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"no committed result under {path}")
+    return folder
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The newest committed Parquet version written under ``path``."""
+    return spark.read.parquet(committed_folder(spark, path))
+
+
+def remove_own_version(spark: SparkSession, folder: str) -> None:
+    """Delete a version folder that the caller wrote earlier in the same run."""
+    fs, p = _hadoop_path(spark, folder)
+    fs.delete(p, True)
 
 
 def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -24,13 +77,14 @@ def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as Parquet (replacing ``path``) and return the table read back."""
+    """Write ``df`` as a new Parquet version under ``path`` and return that version read back."""
+    folder = new_version(path)
     if partition_by:
-        w = rebalanced(df, partition_by).write.mode("overwrite").partitionBy(*partition_by)
+        w = rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     else:
-        w = df.write.mode("overwrite")
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
+        w = df.write.mode("errorifexists")
+    w.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
 
 
 def write_results(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
@@ -44,20 +98,25 @@ def write_results(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
     return spark.createDataFrame(rows, "result string, rows bigint")
 
 
-def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write the chosen columns as a CSV folder with one header line, replacing ``path``."""
-    (df.select(*columns).write.mode("overwrite")
+def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> str:
+    """Write the chosen columns as a new CSV version (one header line per file) under ``path``.
+
+    Returns the version folder written.
+    """
+    folder = new_version(path)
+    (df.select(*columns).write.mode("errorifexists")
      .option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
-     .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+     .option("timestampFormat", TIMESTAMP_FORMAT).csv(folder))
+    return folder
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a CSV folder written by :func:`export_csv` under a declared schema."""
+    """Read the newest CSV export under ``path`` under a declared schema."""
     return (spark.read.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
-            .schema(schema).csv(path))
+            .schema(schema).csv(committed_folder(spark, path)))
 
 
 def partition_counts(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Rows per partition value of a table written with ``partitionBy(key)``."""
-    return spark.read.parquet(path).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    """Rows per partition value of the newest table written under ``path`` with ``partitionBy(key)``."""
+    return read_latest(spark, path).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))

@@ -27,6 +27,7 @@ from contrail.operators.cleaning import drop_missing_target, trim_range
 from contrail.operators.joins import unique_dimension
 from contrail.session import broadcast_if_small, scratch_path
 from contrail.sources.readers import nan_to_null, read_table
+from contrail.sources.sinks import new_version, read_latest, remove_own_version
 from contrail.sources.schemas import FLIGHTS_SCHEMA
 
 
@@ -49,8 +50,19 @@ def _valid_rows(stream: DataFrame, cfg: StudyConfig) -> DataFrame:
 
 
 def _replace_each_batch(path: str):
+    """Write each batch's complete result as a new version under ``path``.
+
+    Once a newer version is committed, the one this query wrote before it in
+    the same run is removed; versions of earlier runs are left in place.
+    """
+    written: list[str] = []
+
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        folder = new_version(path)
+        batch.write.mode("errorifexists").parquet(folder)
+        for old in written:
+            remove_own_version(batch.sparkSession, old)
+        written[:] = [folder]
     return write
 
 
@@ -114,13 +126,13 @@ def _run(q: StreamingQuery) -> None:
 def streaming_hourly_delay_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "hourly_delay"), scratch_path(spark, "hourly_delay_ckpt")
     _run(hourly_delay_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", out, ckpt))
-    return spark.read.parquet(out)
+    return read_latest(spark, out)
 
 
 def streaming_daily_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "daily_windows"), scratch_path(spark, "daily_windows_ckpt")
     _run(daily_window_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", out, ckpt))
-    return spark.read.parquet(out)
+    return read_latest(spark, out)
 
 
 def streaming_enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:

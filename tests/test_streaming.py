@@ -10,6 +10,7 @@ import pytest
 
 from contrail.plans.reference import reference_sql
 from contrail.sources.readers import read_table
+from contrail.sources.sinks import read_latest
 from contrail.streaming import jobs
 from contrail.streaming.upsert import read_model_table, upsert_query
 from test_reference_sql import assert_same_rows
@@ -48,7 +49,7 @@ def test_hourly_delay_any_batches_and_restart(spark, feed):
     _run(jobs.hourly_delay_query(spark, src, out + "/r", ckpt, files_per_batch=1))
     _split(flights, src, 6, 3, 6)
     _run(jobs.hourly_delay_query(spark, src, out + "/r", ckpt, files_per_batch=2))
-    got = spark.read.parquet(out + "/r").toPandas()
+    got = read_latest(spark, out + "/r").toPandas()
     assert_same_rows(con.execute(reference_sql("streaming_hourly_delay_by_origin")).fetchdf(), got)
 
 
@@ -57,7 +58,7 @@ def test_daily_windows_by_event_time(spark, feed):
     src, out, ckpt = tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-"), tempfile.mkdtemp(prefix="run-")
     _split(os.path.join(folder, "flights.parquet"), src, 5)
     _run(jobs.daily_window_query(spark, src, out + "/r", ckpt, files_per_batch=1))
-    got = spark.read.parquet(out + "/r").toPandas()
+    got = read_latest(spark, out + "/r").toPandas()
     assert_same_rows(con.execute(reference_sql("streaming_daily_delay_windows")).fetchdf(), got)
 
 
