@@ -33,7 +33,7 @@ from contrail.operators.impute import column_medians, group_medians, impute_glob
 from contrail.operators.joins import unique_dimension
 from contrail.plans.model_table import kept_flights
 from contrail.session import broadcast_if_small
-from contrail.sources.sinks import rebalanced
+from contrail.sources.sinks import latest_version, new_version, rebalanced
 from contrail.streaming.jobs import flight_stream
 
 
@@ -44,15 +44,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
-    try:
-        rows = spark.read.text(path).collect()
-    except Exception:
+    """The newest committed text version under ``path``, or None before the first."""
+    folder = latest_version(spark, path)
+    if folder is None:
         return None
-    return "".join(r["value"] for r in rows) or None
+    return "".join(r["value"] for r in spark.read.text(folder).collect()) or None
 
 
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(path)
+    """Write ``text`` as a new version under ``path`` (earlier versions stay in place)."""
+    folder = new_version(path)
+    spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("errorifexists").text(folder)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, weather_dim: DataFrame, out: str,
