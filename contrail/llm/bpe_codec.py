@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from contrail.llm.token_counts import byte_symbols
 from contrail.llm.words import mix
 from contrail.session import ship_library
 
@@ -28,9 +29,11 @@ CUT_MASK = 0x1FF          # a cut every 512 characters on average
 CACHED_WORDS = 400_000    # bounds of the worker's caches
 CACHED_CHARS = 20_000_000
 
-# Words of visible ASCII characters without "<|", and the vocabulary's split pattern for them.
-PLAIN = re.compile(r"(?:(?!<\|)[!-~])*")
-PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+# Words of visible ASCII and accented Latin characters without "<|", and the vocabulary's split pattern
+# for them in lower case.  These characters have no other normal form.
+PLAIN = re.compile(r"(?:(?!<\|)[!-~À-ÖØ-öø-ſ])*")
+PLAIN_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ſ]+|[0-9]|[^a-z0-9ß-öø-ſ]+")
+BYTE_SYMBOLS = {byte: symbol for symbol, byte in byte_symbols().items()}
 
 
 # Consecutive words: the number of tokens, their ids and their decoded text, both written out.
@@ -56,13 +59,17 @@ class Codec:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.words: dict[str, Encoded] = {}
         self.chunks: dict[str, tuple[str, Encoded, str] | None] = {}
         self.cached = 0
 
     def _encode_new(self, word: str) -> Encoded:
-        if PLAIN.fullmatch(word):      # no normal form, byte symbol or special string to mind: merge directly
-            tokens = [t for part in PLAIN_PARTS.findall(word.lower()) for t in self.tokenizer.model.tokenize(part)]
+        if PLAIN.fullmatch(word):      # nothing to normalise and no special string: merge its parts directly
+            parts = PLAIN_PARTS.findall(word.lower())
+            if not word.isascii():
+                parts = [part.encode().decode("latin-1").translate(BYTE_SYMBOLS) for part in parts]
+            tokens = [t for part in parts for t in self.model.tokenize(part)]
             return (len(tokens), " ".join([str(t.id) for t in tokens]), " ".join([t.value for t in tokens]))
         ids = self.tokenizer.encode(word, add_special_tokens=False).ids
         return (len(ids), " ".join(map(str, ids)), self.tokenizer.decode(ids, skip_special_tokens=False))
