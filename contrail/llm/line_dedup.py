@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.words import SPACES
-from contrail.session import ship_library
+from contrail.session import broadcast_if_small, materialize, ship_library
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -56,7 +56,8 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
     lines = (docs.select(F.col(key).alias("_owner"), distinct_keys(F.col(text)).alias("_keys"))
              .select("_owner", F.explode("_keys").alias("_line")))
     common = lines.groupBy("_line").count().where(F.col("count") >= min_docs).select("_line")
-    lost = lines.join(common, "_line").groupBy("_owner").agg(F.collect_set("_line").alias("_lost"))
+    common = materialize(common, "common-lines")     # a table of its own, so that the join can split a hot line
+    lost = lines.join(broadcast_if_small(common, common.count()), "_line").groupBy("_owner").agg(F.collect_set("_line").alias("_lost"))
     joined = docs.join(lost, docs[key].eqNullSafe(lost["_owner"]), "left")
     result = joined.withColumn("_rest", keep_rest(F.col(text), F.col("_lost")))
     return (result.withColumns({text: F.col("_rest.text"), "n_lines": F.col("_rest.n_lines"),

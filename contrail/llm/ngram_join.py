@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
@@ -74,6 +74,11 @@ def prefix_size(count: int, percent: int) -> int:
     return count - -(-percent * count // 100) + 1 if count else 0
 
 
+def prefix_length(size: str, percent: int) -> Column:
+    """``prefix_size`` as a column."""
+    return F.col(size) - F.ceil(percent * F.col(size) / 100) + 1
+
+
 def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         levels = _levels(common)
@@ -93,34 +98,41 @@ def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
     return docs.mapInPandas(describe, f"key {kind}, text string, node binary, size int, prefix array<long>, bits binary")
 
 
+def _possible(low: np.ndarray, high: np.ndarray, bits: np.ndarray, hidden: np.ndarray, a: np.ndarray, b: np.ndarray,
+              percent: int) -> np.ndarray:
+    """Whether sets of the nodes ``a`` can reach the similarity with sets of the nodes ``b``.
+
+    ``low`` and ``high`` bound the sizes of a node's sets.  Several shingles may share a bit, so a set can
+    overlap by ``hidden`` more than its bits show.
+    """
+    close = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
+    a, b = a[close], b[close]
+    overlap = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
+    overlap = np.minimum(overlap, np.minimum(high[a], high[b]))
+    close[close] = (100 + percent) * overlap >= percent * (low[a] + low[b])
+    return close
+
+
+def _hidden(sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
+    return sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
+
+
 class SignatureTree:
-    """Sets as leaves, with the OR of bitmaps, the size range and the bitmaps' largest shortfall above them."""
+    """Sets as leaves; above them nodes with the OR of their bitmaps and the range of their sizes."""
 
     def __init__(self, sizes: np.ndarray, bits: np.ndarray, percent: int):
         self.percent, self.order = percent, np.argsort(sizes, kind="stable")
         sizes, bits = sizes[self.order], bits[self.order]
-        # Several shingles may share a bit: a set can overlap by so much more than its bits show.
-        hidden = sizes - np.bitwise_count(bits).sum(1, dtype=np.int64)
-        self.levels = [(sizes, sizes, bits, hidden)]
+        self.levels = [(sizes, sizes, bits, _hidden(sizes, bits))]
         while len(self.levels[-1][0]) > 1:
             low, high, bits, hidden = self.levels[-1]
             at = np.arange(0, len(low), FAN)
             self.levels.append((np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
                                 np.bitwise_or.reduceat(bits, at), np.maximum.reduceat(hidden, at)))
 
-    def _possible(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        low, high, bits, hidden = self.levels[level]
-        close = (100 * high[a] >= self.percent * low[b]) & (100 * high[b] >= self.percent * low[a])
-        a, b = a[close], b[close]
-        overlap = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
-        overlap = np.minimum(overlap, np.minimum(high[a], high[b]))
-        close[close] = (100 + self.percent) * overlap >= self.percent * (low[a] + low[b])
-        return close
-
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Positions of sets that may be similar, each pair once, in blocks."""
-        top = len(self.levels) - 1
-        waiting = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))]
+        waiting = [(len(self.levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
         while waiting:
             level, a, b = waiting.pop()
             if level == 0:
@@ -135,34 +147,49 @@ class SignatureTree:
             count = len(self.levels[level - 1][0])
             ahead = (a < count) & (b < count) & ((a < b) if level == 1 else (a <= b))
             a, b = a[ahead], b[ahead]
-            keep = self._possible(level - 1, a, b)
+            keep = _possible(*self.levels[level - 1], a, b, self.percent)
             if keep.any():
                 waiting.append((level - 1, a[keep], b[keep]))
 
 
 def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes of different components that may be similar, from one signature tree for each group."""
+    """Pairs of nodes of different components that may be similar, from one signature tree for each group.
+
+    A group that fits under one tree node has nothing to prune; such groups are compared side by side.
+    """
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for group in _whole_groups(batches):
-            roots = group["root"].to_numpy()
-            bits = np.frombuffer(b"".join(group["bits"]), np.uint64).reshape(len(group), -1)
-            nodes = group["node"].to_numpy()
-            for a, b in SignatureTree(group["size"].to_numpy(np.int64), bits, percent).pairs():
+        for rows in _whole_groups(batches):
+            nodes, roots, owner = (rows[c].to_numpy() for c in ("node", "root", "group"))
+            sizes, bits = rows["size"].to_numpy(np.int64), np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+            starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
+            counts = np.diff(np.append(starts, len(rows)))
+            small = np.repeat(counts <= FAN, counts)
+            found, hidden = [], _hidden(sizes, bits)
+            for step in range(1, min(FAN, len(rows))):
+                a = np.flatnonzero(small[:-step] & (owner[:-step] == owner[step:]))
+                a = a[_possible(sizes, sizes, bits, hidden, a, a + step, percent)]
+                found.append((a, a + step))
+            for start, count in zip(starts[counts > FAN], counts[counts > FAN]):
+                tree = SignatureTree(sizes[start:start + count], bits[start:start + count], percent)
+                found += [(a + start, b + start) for a, b in tree.pairs()]
+            for a, b in found:
                 apart = roots[a] != roots[b]
-                yield pd.DataFrame({"a": nodes[a[apart]], "b": nodes[b[apart]]})
+                if apart.any():
+                    yield pd.DataFrame({"a": np.minimum(nodes[a[apart]], nodes[b[apart]]), "b": np.maximum(nodes[a[apart]], nodes[b[apart]])})
 
     return groups.mapInPandas(walk, "a binary, b binary")
 
 
 def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The groups of rows sorted by ``group``, also where a batch ends within one."""
+    """The rows, sorted by ``group``, in parts that end between groups."""
     rest = None
     for batch in batches:
-        batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        starts = np.flatnonzero(np.concatenate(([True], batch["group"].to_numpy()[1:] != batch["group"].to_numpy()[:-1])))
-        for a, b in zip(starts, starts[1:]):
-            yield batch.iloc[a:b]
-        rest = batch.iloc[starts[-1]:] if len(batch) else None
+        if len(batch):
+            batch = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = int(np.argmax(batch["group"].to_numpy() == batch["group"].iloc[-1]))
+            if last:
+                yield batch.iloc[:last].reset_index(drop=True)
+            rest = batch.iloc[last:].reset_index(drop=True)
     if rest is not None:
         yield rest
 
@@ -207,11 +234,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     firsts = nodes.groupBy("node").agg(F.min("key").alias("first"))
 
     meets = nodes.select("node", "size", F.explode("prefix").alias("shingle")).distinct()
-    heads = meets.groupBy("shingle").agg(F.min(F.struct("node", "size")).alias("head"), F.count("*").alias("n")).where("n > 1")
-    met = materialize(meets.join(heads, "shingle"), "shared-shingles")
+    shared = meets.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    met = materialize(meets.join(shared, "shingle"), "shared-shingles")
+    # The text that others were copied from has no edits of its own, so the most of its shingles are shared.
+    typical = met.groupBy("node", "size").agg((F.count("*") / prefix_length("size", percent)).alias("typical"))
+    heads = (met.join(typical, ["node", "size"]).groupBy("shingle")
+             .agg(F.max(F.struct("typical", "node", "size")).alias("head")))
     fits = (100 * F.least("size", "head.size") >= percent * F.greatest("size", "head.size")) & (F.col("node") != F.col("head.node"))
-    best = (met.where(fits).groupBy("node", F.col("head.node").alias("head")).count()
-            .groupBy("node").agg(F.max(F.struct("count", "head")).alias("best")))
+    best = (met.join(heads, "shingle").where(fits).groupBy("node", F.col("head.node").alias("head"))
+            .agg(F.count("*").alias("n"), F.first("head.typical").alias("typical"))
+            .groupBy("node").agg(F.max(F.struct("typical", "n", "head")).alias("best")))
     links = _similar(best.select(F.col("node").alias("a"), F.col("best.head").alias("b")), nodes, percent)
     roots = connected_components(links)
 

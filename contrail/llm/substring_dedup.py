@@ -118,7 +118,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     windows = _windows(texts, width)
     heads = windows.groupBy("signature").agg(F.min(F.struct("id", "at")).alias("head"), F.max("id").alias("last")).where("head.id != last")
-    met = windows.join(heads.select("signature", "head"), "signature").where(F.col("id") != F.col("head.id"))
+    heads = materialize(heads.select("signature", "head"), "signatures")     # its own table: the join can split a hot one
+    met = windows.join(heads, "signature").where(F.col("id") != F.col("head.id"))
     pairs = (met.groupBy("id", F.col("head.id").alias("other"))
              .agg(F.collect_set("hash").alias("hashes"), F.collect_set(F.struct("at", F.col("head.at").alias("there"))).alias("anchors"))
              .where(F.size("hashes") >= AGREEING).drop("hashes"))
