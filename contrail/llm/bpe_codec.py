@@ -15,9 +15,10 @@ from functools import lru_cache
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from contrail.llm.token_counts import byte_symbols
@@ -26,8 +27,9 @@ from contrail.session import ship_library
 
 WINDOW = 8                # characters that decide about a cut
 CUT_MASK = 0x1FF          # a cut every 512 characters on average
-CACHED_WORDS = 400_000    # bounds of the worker's caches
-CACHED_CHARS = 20_000_000
+CACHED_WORDS = 250_000    # bounds of the worker's caches
+CACHED_CHARS = 4_000_000
+ROWS = 200                # documents encoded before they are handed on
 
 # Words of visible ASCII and accented Latin characters without "<|", and the vocabulary's split pattern
 # for them in lower case.  These characters have no other normal form.
@@ -139,19 +141,22 @@ def encode_decode(docs: DataFrame, vocabulary: str, text: str = "text", digests:
     """
     ship_library(docs.sparkSession)
     names = ["n_tokens", "ids_sha256", "decoded_sha256"] if digests else ["n_tokens", "ids", "decoded"]
+    kinds = [pa.int64(), pa.string() if digests else pa.list_(pa.int32()), pa.string()]
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in names])
 
-    @F.pandas_udf(f"{names[0]} long, {names[1]} string, {names[2]} string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(vocabulary)
-        for texts in batches:
-            rows = [own.encode(t or "") for t in texts]
-            if digests:
-                rows = [(n, sha256(i.encode()).hexdigest(), sha256(d.encode()).hexdigest()) for n, i, d in rows]
-            yield pd.DataFrame(rows, columns=names)
-
-    out = docs.withColumn("_encoded", run(F.col(text)))
-    columns = {name: F.col(f"_encoded.{name}") for name in names}
-    if not digests:
-        ids = F.when(F.col("_encoded.ids") == "", F.array()).otherwise(F.split("_encoded.ids", " "))
-        columns["ids"] = ids.cast("array<int>")
-    return out.withColumns(columns).drop("_encoded")
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):       # ids and decoded texts are larger than their texts
+                part = batch.slice(start, ROWS)
+                rows = [own.encode(t or "") for t in part.column(text).to_pylist()]
+                if digests:
+                    rows = [(n, sha256(i.encode()).hexdigest(), sha256(d.encode()).hexdigest()) for n, i, d in rows]
+                else:
+                    rows = [(n, np.array(i.split(), np.int32), d) for n, i, d in rows]
+                new = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
+                yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *names])
+
+    schema = StructType([*kept.schema.fields, StructField(names[0], LongType()),
+                         StructField(names[1], StringType() if digests else ArrayType(IntegerType())), StructField(names[2], StringType())])
+    return kept.mapInArrow(run, schema)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.words import ALPHANUMERIC, hash_runs, hash_words, split_words
+from contrail.llm.words import ALPHANUMERIC, hash_runs, hash_words, in_parts, split_words
 from contrail.session import materialize, ship_library
 
 SHINGLE = 5
@@ -34,7 +34,7 @@ def item_windows(items: DataFrame, window: int, key: str, text: str) -> DataFram
     An item shorter than a window is a window of its own; an item without words has none.
     """
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for item, body in zip(batch["item"], batch["text"]):
                 data, starts, ends = split_words(body or "", ALPHANUMERIC)
@@ -55,7 +55,7 @@ def _stretches(docs: DataFrame, shortest: dict[int, int], table: bytes) -> DataF
     """``docs`` (key, text) as key, n_words and the stretches of words that may hold a window."""
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = np.unpackbits(np.frombuffer(zlib.decompress(table), np.uint8)).astype(bool)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for text in batch["text"]:
                 data, starts, ends = split_words(text or "", ALPHANUMERIC)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.llm.components import connected_components
-from contrail.llm.words import text_shingles
+from contrail.llm.words import in_parts, text_shingles
 from contrail.session import broadcast_if_small, materialize, ship_library
 
 WORDS = 5
@@ -42,7 +42,7 @@ def common_shingles(docs: DataFrame) -> bytes:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << SLOT_BITS, np.int64)
         waiting, size = [], 0
-        for batch in batches:
+        for batch in in_parts(batches):
             for text in batch["text"]:
                 waiting.append(text_shingles(text, WORDS))
                 size += len(waiting[-1])
@@ -82,7 +82,7 @@ def prefix_length(size: str, percent: int) -> Column:
 def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         levels = _levels(common)
-        for batch in batches:
+        for batch in in_parts(batches):
             rows = []
             for text in batch["text"]:
                 found = text_shingles(text, WORDS)

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.words import hash_words, mix, shingles, split_words
+from contrail.llm.words import hash_words, in_parts, mix, shingles, split_words
 from contrail.session import broadcast_if_small, materialize, ship_library
 
 WORDS = 5             # words of a shingle
@@ -84,7 +84,7 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     kind = docs.schema["id"].dataType.simpleString()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             owners, counts, rows = batch["id"].to_numpy(), [], []
             for text in batch["text"]:
                 hashes, before = word_shingles(text), len(rows)

@@ -5,7 +5,10 @@ The hash of a word depends on its bytes alone, so it agrees between tasks, worke
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 
 SPACES = b" \t\n\x0b\x0c\r"
 # Bytes that belong to words: all but ASCII white space, or letters, digits and all non-ASCII bytes.
@@ -84,3 +87,10 @@ def text_shingles(text: str | None, size: int = 5) -> np.ndarray:
     """The sorted distinct shingle hashes of a text's white-space-separated words."""
     data, starts, ends = split_words(text or "")
     return np.unique(shingles(hash_words(data, starts, ends), size))
+
+
+def in_parts(batches: Iterator[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The same rows, a few at a time, so that what is made from their texts stays small."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.iloc[start:start + rows].reset_index(drop=True)
