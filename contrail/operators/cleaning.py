@@ -42,9 +42,3 @@ def time_split(df: DataFrame, col: str = "month", train: tuple[int, int] = (1, 1
                test: tuple[int, int] = (11, 12)) -> tuple[DataFrame, DataFrame]:
     """Training and test frames from inclusive month ranges (the year is ignored)."""
     return df.filter(month_range(col, train)), df.filter(month_range(col, test))
-
-
-def select_columns(df: DataFrame, core: Sequence[str], features: Sequence[str]) -> DataFrame:
-    """Core columns, then the features not already among them, in order."""
-    cols = list(core) + [c for c in features if c not in core]
-    return df.select(*cols)

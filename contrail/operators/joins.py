@@ -13,9 +13,10 @@ from contrail.session import BROADCAST_ROW_LIMIT, broadcast_if_small
 class DuplicateKeyError(ValueError):
     """A dimension that must be unique on its join key holds repeated keys."""
 
-    def __init__(self, keys: list[tuple]):
-        self.keys = keys
-        super().__init__(f"join keys occur more than once: {keys}")
+    def __init__(self, keys: list[tuple], total: int):
+        self.keys, self.total = keys, total
+        more = f" (the first {len(keys)} of {total}; duplicate_keys() gives them all)" if total > len(keys) else ""
+        super().__init__(f"join keys with different rows: {keys}{more}")
 
 
 def _keys_present(on: Sequence[str]):
@@ -55,18 +56,21 @@ def unique_dimension(dim: DataFrame, on: Sequence[str], show: int = 20) -> tuple
     if dups:
         bad = (per_key.filter((F.col("count") > 1) & _keys_present(on))
                .orderBy(*on).limit(show).collect())
-        raise DuplicateKeyError([tuple(r[c] for c in on) for r in bad])
+        raise DuplicateKeyError([tuple(r[c] for c in on) for r in bad], dups)
     return distinct, rows
 
 
 def enrich_left(facts: DataFrame, dim: DataFrame, on: Sequence[str], validate: bool = True,
-                row_limit: int = BROADCAST_ROW_LIMIT, matched: str | None = None) -> DataFrame:
+                row_limit: int = BROADCAST_ROW_LIMIT, matched: str | None = None,
+                columns: Sequence[str] | None = None) -> DataFrame:
     """Left equi-join of facts to a many-to-one dimension; the fact row count is unchanged.
 
     With ``validate`` the dimension is de-duplicated and checked first (rows
     with a null key cannot match, as in SQL).  The dimension is broadcast only
     when its checked row count is within ``row_limit`` and its estimated size
     within the byte bound; otherwise Spark shuffles.
+    ``columns`` are the dimension's columns to attach (default: all); the check
+    still compares whole rows.
     ``matched`` names an optional boolean column that is true when a row matched.
     """
     on = list(on)
@@ -74,6 +78,8 @@ def enrich_left(facts: DataFrame, dim: DataFrame, on: Sequence[str], validate: b
         dim, n = unique_dimension(dim, on)
     else:
         n = dim.count()
+    if columns is not None:
+        dim = dim.select(*on, *columns)
     if matched:
         dim = dim.withColumn(matched, F.lit(True))
     side = broadcast_if_small(dim, n, row_limit)

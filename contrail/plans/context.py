@@ -6,7 +6,6 @@ and the fitted models instead of rebuilding them.
 
 from __future__ import annotations
 
-import os
 import threading
 from functools import cached_property
 
@@ -16,7 +15,7 @@ from contrail.config import DEFAULT_CONFIG, StudyConfig
 from contrail.operators.cleaning import time_split
 from contrail.plans.model_table import ModelTable, build_model_table
 from contrail.session import materialize
-from contrail.sources.readers import read_table
+from contrail.sources.readers import read_table, table_path, table_stamp
 
 
 class DelayStudy:
@@ -73,21 +72,10 @@ _STUDIES: dict[tuple, DelayStudy] = {}
 _LOCK = threading.Lock()
 
 
-def _stamp(data_dir: str) -> tuple:
-    out = []
-    for name in ("flights", "weather"):
-        p = os.path.join(data_dir, f"{name}.parquet")
-        try:
-            st = os.stat(p)
-            out.append((st.st_mtime_ns, st.st_size))
-        except OSError:
-            out.append(None)
-    return tuple(out)
-
-
 def study_for(spark: SparkSession, data_dir: str, cfg: StudyConfig = DEFAULT_CONFIG) -> DelayStudy:
-    """The memoised study for this session, input folder and configuration."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), cfg, _stamp(data_dir))
+    """The memoised study for this session, input folder, state of its files and configuration."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), cfg,
+           table_stamp(spark, [table_path(data_dir, name) for name in ("flights", "weather")]))
     with _LOCK:
         st = _STUDIES.get(key)
         if st is None:

@@ -43,8 +43,7 @@ def enrich_flights(flights: DataFrame, weather: DataFrame, cfg: StudyConfig = DE
     Exact repeats of weather rows collapse; two different rows on one key stop
     the job with the offending keys.  A null ``time_hour`` matches nothing.
     """
-    dim = weather.select(*cfg.join_keys, *cfg.measures)
-    return enrich_left(kept_flights(flights, cfg), dim, cfg.join_keys, validate=True, matched=matched)
+    return enrich_left(kept_flights(flights, cfg), weather, cfg.join_keys, matched=matched, columns=cfg.measures)
 
 
 @dataclass

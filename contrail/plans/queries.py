@@ -60,7 +60,8 @@ def weather_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar and time-of-day features for every distinct flight, cancelled ones included."""
     st = study_for(spark, data_dir)
-    f = time_features(dedupe_by_key(st.flights, "row_id"), CFG)
+    needed = st.flights.select("row_id", "year", "month", "day", "sched_dep_time", "time_hour")
+    f = time_features(dedupe_by_key(needed, "row_id"), CFG)
     return f.select("row_id", F.make_date("year", "month", "day").alias("flight_date"), "dow",
                     "is_weekend", "is_holiday", "dep_hour", "is_peak", "is_redeye")
 

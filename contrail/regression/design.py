@@ -9,19 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from contrail.config import ModelSpec
 
-MAX_LEVELS = 5_000
-
-
-class TooManyLevels(ValueError):
-    """A categorical column has more levels than a dense design can hold."""
+# Levels that a column has whatever the training rows hold; the others come from the rows.
+FIXED_LEVELS = {"dow": range(7)}
 
 
 @dataclass(frozen=True)
@@ -75,35 +72,41 @@ class Design:
         return [pos[n] for n in names]
 
     def matrix(self, pdf) -> np.ndarray:
-        return np.column_stack([t.values(pdf) for t in self.terms]) if self.terms else \
-            np.zeros((len(pdf), 0))
+        out = np.zeros((len(pdf), len(self.terms)))
+        dummies: dict[str, dict] = {}
+        for i, t in enumerate(self.terms):
+            if t.kind == "dummy":
+                dummies.setdefault(t.source, {})[t.level] = i
+            else:
+                out[:, i] = t.values(pdf)
+        for source, at in dummies.items():      # one look-up per row, however many levels there are
+            found = pd.Index(list(at)).get_indexer(pdf[source])
+            rows = np.flatnonzero(found >= 0)
+            out[rows, np.fromiter(at.values(), np.int64)[found[rows]]] = 1.0
+        return out
 
 
 def _sort_key(v):
     return v.encode("utf-8") if isinstance(v, str) else v
 
 
-def category_counts(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, dict]:
-    """Rows per non-null level of each categorical column (one job of grouped counts).
+def category_counts(df: DataFrame, cols: Sequence[str]) -> dict[str, dict]:
+    """Rows per non-null level of each categorical column, from one scan grouped by all of them.
 
-    Fails clearly when a column has more than ``max_levels`` levels instead of
-    pulling an unbounded list to the driver.
+    A dense design has a column for each level, so all levels come to the driver.
     """
     cols = list(cols)
     if not cols:
         return {}
-    parts = [df.where(F.col(c).isNotNull()).groupBy(F.col(c).cast("string").alias("level"))
-             .agg(F.count(F.lit(1)).alias("n")).select(F.lit(c).alias("col"), "level", "n") for c in cols]
-    allv = reduce(DataFrame.unionByName, parts)
-    rows = allv.limit(max_levels * len(cols) + 1).collect()
+    together = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"))
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).cast("string").alias("level")) for c in cols]))
+    rows = (together.select(pairs.alias("p"), "n").where("p.level is not null")
+            .groupBy("p.col", "p.level").agg(F.sum("n").alias("n")).collect())
     types = dict(df.dtypes)
-    out: dict[str, dict] = {c: {} for c in cols}
+    out: dict[str, dict] = {c: {v: 0 for v in FIXED_LEVELS.get(c, ())} for c in cols}
     for r in rows:
         v = r["level"]
         out[r["col"]][int(v) if types[r["col"]] in ("int", "bigint", "smallint", "tinyint") else v] = r["n"]
-    for c in cols:
-        if len(out[c]) > max_levels:
-            raise TooManyLevels(f"{c} has more than {max_levels} levels")
     return out
 
 
@@ -112,11 +115,6 @@ def sorted_levels(counts: dict[str, dict]) -> dict[str, list]:
     return {c: sorted(lv, key=_sort_key) for c, lv in counts.items()}
 
 
-def category_levels(df: DataFrame, cols: Sequence[str], max_levels: int = MAX_LEVELS) -> dict[str, list]:
-    """Distinct non-null levels of each categorical column, in ascending byte order."""
-    return sorted_levels(category_counts(df, cols, max_levels))
-
-
 def build_design(spec: ModelSpec, levels: dict[str, list]) -> Design:
     """Intercept, numeric terms in order, then dummies per categorical column (baseline dropped)."""
     terms = [Term("Intercept", "intercept")]

@@ -25,8 +25,13 @@ def _f(x) -> float | None:
     return None if math.isnan(x) else x
 
 
+# A weekend flight is a Saturday or a Sunday flight: only sums of these three effects are determined.
+WEEKEND_TERMS = {"is_weekend", "dow[5]", "dow[6]"}
+
+
 def coefficient_rows(fit: OlsFit, level_z: float = Z_95) -> list[tuple]:
     se = fit.std_error
+    shared = WEEKEND_TERMS if WEEKEND_TERMS <= set(fit.design.names) else ()
     rows = []
     for k, t in enumerate(fit.design.terms):
         b = float(fit.beta[k])
@@ -37,7 +42,7 @@ def coefficient_rows(fit: OlsFit, level_z: float = Z_95) -> list[tuple]:
             z = b / s if s > 0 else None
             p = two_sided_normal_p(z) if z is not None else None
             lo, hi = b - level_z * s, b + level_z * s
-        rows.append((fit.name, t.name, b, s, z, p, lo, hi, bool(fit.identified[k])))
+        rows.append((fit.name, t.name, b, s, z, p, lo, hi, t.name not in shared))
     return rows
 
 
@@ -96,7 +101,7 @@ def normality_rows(fit: OlsFit) -> tuple:
     skew = float(m["m3"] / m["m2"] ** 1.5)
     kurt = float(m["m4"] / m["m2"] ** 2)
     jb = float(n * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0) / 6.0)
-    omni = skew_z(skew, n) ** 2 + kurtosis_z(kurt, n) ** 2 if n > 8 else None
+    omni = skew_z(skew, n) ** 2 + kurtosis_z(kurt, n) ** 2 if n >= 8 else None
     return (fit.name, n, skew, kurt, jb, math.exp(-jb / 2.0), _f(omni),
             math.exp(-omni / 2.0) if omni is not None else None)
 

@@ -104,43 +104,30 @@ def two_sided_normal_p(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    """Continued fraction of the incomplete beta function (modified Lentz)."""
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = 1.0 / (d if abs(d) > tiny else tiny)
-    h = d
-    for m in range(1, 10_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = 1.0 / (d if abs(d) > tiny else tiny)
-        c = 1.0 + aa / c
-        c = c if abs(c) > tiny else tiny
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float) -> float:
+    """The continued fraction 1 / (1 + d1 / (1 + d2 / ...)) of the incomplete beta function (DLMF 8.17.22).
+
+    It is evaluated from its end; the number of levels doubles until the value stands still.
+    """
+    levels, value, before = 64, 0.0, math.inf
+    while abs(value - before) > 1e-15 * abs(value) and levels < 1 << 22:
+        before, tail = value, 0.0
+        for n in range(levels, 0, -1):
+            m, odd = divmod(n, 2)
+            top = -(a + m) * (a + b + m) if odd else m * (b - m)
+            tail = top * x / ((a + n - 1) * (a + n)) / (1.0 + tail)
+        value, levels = 1.0 / (1.0 + tail), 2 * levels
+    return value
 
 
 def betainc(a: float, b: float, x: float) -> float:
     """Regularised incomplete beta I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    lbt = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(lbt) * _betacf(a, b, x) / a
-    return 1.0 - math.exp(lbt) * _betacf(b, a, 1.0 - x) / b
+    if not 0.0 < x < 1.0:
+        return float(x >= 1.0)
+    if x > (a + 1.0) / (a + b + 2.0):      # the fraction converges fast on the other side of the mean
+        return 1.0 - betainc(b, a, 1.0 - x)
+    log_front = a * math.log(x) + b * math.log1p(-x) + math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    return math.exp(log_front) / a * _beta_fraction(a, b, x)
 
 
 def f_sf(f: float, d1: float, d2: float) -> float:
@@ -151,28 +138,29 @@ def f_sf(f: float, d1: float, d2: float) -> float:
 
 
 def skew_z(skew: float, n: int) -> float:
-    """D'Agostino's normal approximation for sample skewness."""
-    y = skew * math.sqrt(((n + 1) * (n + 3)) / (6.0 * (n - 2)))
-    beta2 = (3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3)
-             / ((n - 2.0) * (n + 5) * (n + 7) * (n + 9)))
-    w2 = -1.0 + math.sqrt(2.0 * (beta2 - 1.0))
-    delta = 1.0 / math.sqrt(0.5 * math.log(w2))
-    alpha = math.sqrt(2.0 / (w2 - 1.0))
-    y = 1.0 if y == 0 else y
-    return delta * math.log(y / alpha + math.sqrt((y / alpha) ** 2 + 1.0))
+    """The skewness of a normal sample as a standard normal deviate (D'Agostino 1970), for n >= 8.
+
+    Skewness is taken to follow Johnson's S_U curve with the same variance and kurtosis.
+    """
+    variance = 6.0 * (n - 2) / ((n + 1) * (n + 3))
+    kurtosis = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = math.sqrt(2.0 * kurtosis - 2.0) - 1.0
+    return math.asinh(skew * math.sqrt((spread - 1.0) / (2.0 * variance))) / math.sqrt(math.log(spread) / 2.0)
 
 
 def kurtosis_z(kurt: float, n: int) -> float:
-    """Anscombe and Glynn's normal approximation for (non-excess) sample kurtosis."""
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1.0) * (n + 3) * (n + 5))
-    x = (kurt - e) / math.sqrt(varb2)
-    sqrtbeta1 = (6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9))
-                 * math.sqrt((6.0 * (n + 3) * (n + 5)) / (n * (n - 2) * (n - 3))))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + math.sqrt(1.0 + 4.0 / (sqrtbeta1 ** 2)))
-    term1 = 1.0 - 2.0 / (9.0 * a)
-    denom = 1.0 + x * math.sqrt(2.0 / (a - 4.0))
-    if denom == 0:
-        return float("nan")
-    term2 = math.copysign(1.0, denom) * ((1.0 - 2.0 / a) / abs(denom)) ** (1.0 / 3.0)
-    return (term1 - term2) / math.sqrt(2.0 / (9.0 * a))
+    """The (non-excess) kurtosis of a normal sample as a standard normal deviate (Anscombe and Glynn 1983).
+
+    Kurtosis is taken to follow a shifted inverse chi-square with the same first three moments, whose cube
+    root is nearly normal.
+    """
+    mean = 3.0 - 6.0 / (n + 1)
+    deviation = math.sqrt(24.0 * n * (n - 2) * (n - 3) / ((n + 3) * (n + 5))) / (n + 1)
+    asymmetry = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * math.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    inverse = 2.0 / asymmetry
+    freedom = 6.0 + 4.0 * inverse * (inverse + math.hypot(1.0, inverse))
+    share = 1.0 + (kurt - mean) / deviation * math.sqrt(2.0 / (freedom - 4.0))
+    if share == 0.0:
+        return math.nan
+    error = 2.0 / (9.0 * freedom)
+    return (1.0 - error - math.cbrt((1.0 - 2.0 / freedom) / share)) / math.sqrt(error)

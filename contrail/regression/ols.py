@@ -128,9 +128,10 @@ def robust_parts(data: DataFrame, design: Design, target: str, prof: Profile,
                  models: Sequence[ModelPart], group_col: str | None = None) -> dict[str, dict]:
     """Per model: sum of z z' e^2/(1-h)^2, leverage-one count and residual power sums."""
     ship_library(data.sparkSession)
-    shipped = sum(len(m.idx) ** 2 + len(m.idx) for m in models)
-    if shipped > MAX_SHIPPED_DOUBLES:
-        raise ValueError(f"{shipped} coefficients are too many to ship to tasks; fit fewer groups")
+    if len(models) > 1 and sum(len(m.idx) ** 2 + len(m.idx) for m in models) > MAX_SHIPPED_DOUBLES:
+        half = len(models) // 2        # more than a task should hold at once: one pass for each half
+        return {k: v for part in (models[:half], models[half:])
+                for k, v in robust_parts(data, design, target, prof, part, group_col).items()}
     mean, scale, ybar = prof.mean, prof.scale, prof.ybar
     by_group: dict[str, list[ModelPart]] = {}
     for m in models:
@@ -147,7 +148,7 @@ def robust_parts(data: DataFrame, design: Design, target: str, prof: Profile,
                 for m in by_group[g]:
                     zm = z[:, m.idx]
                     e = yc - zm @ m.gamma
-                    h = np.einsum("ij,jk,ik->i", zm, m.pinv_z, zm)
+                    h = ((zm @ m.pinv_z) * zm).sum(axis=1)
                     one = h >= 1.0 - LEVERAGE_ONE
                     w = np.where(one, 0.0, e * e / np.where(one, 1.0, (1.0 - h)) ** 2)
                     om = (zm * w[:, None]).T @ zm

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +20,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def _compatible(stored: T.DataType, declared: T.DataType) -> bool:
-    if stored == declared:
-        return True
-    # Parquet written without zone information may surface either timestamp flavour.
-    stamps = (T.TimestampType, T.TimestampNTZType)
-    return isinstance(stored, stamps) and isinstance(declared, stamps)
-
-
 def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> None:
     """Fail when a declared column is missing or stored with another type."""
     have = {f.name: f.dataType for f in stored.fields}
@@ -34,7 +27,7 @@ def check_schema(stored: T.StructType, declared: T.StructType, name: str) -> Non
     for f in declared.fields:
         if f.name not in have:
             problems.append(f"missing column {f.name}")
-        elif not _compatible(have[f.name], f.dataType):
+        elif have[f.name] != f.dataType:
             problems.append(f"{f.name} is {have[f.name].simpleString()}, "
                             f"expected {f.dataType.simpleString()}")
     if problems:
@@ -56,11 +49,7 @@ def read_raw(spark: SparkSession, path: str, schema: T.StructType, name: str) ->
     """Read a Parquet table under ``schema`` after checking its stored footer."""
     stored = spark.read.parquet(path).schema
     check_schema(stored, schema, name)
-    df = spark.read.schema(schema).parquet(path)
-    # Cast the timestamp flavour to the declared one where the file used the other.
-    fixes = {f.name: F.col(f.name).cast(f.dataType) for f in schema.fields
-             if stored[f.name].dataType != f.dataType}
-    return df.withColumns(fixes) if fixes else df
+    return spark.read.schema(schema).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -68,10 +57,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return nan_to_null(read_raw(spark, table_path(data_dir, name), SCHEMAS[name], name))
 
 
-def load_tables(spark: SparkSession, data_dir: str,
-                names=("flights", "weather", "airports", "airlines")) -> dict[str, DataFrame]:
-    """Read the named input tables from ``data_dir``."""
-    return {n: read_table(spark, data_dir, n) for n in names}
+def table_stamp(spark: SparkSession, paths: Sequence[str]) -> tuple:
+    """A value that changes when any file of the tables is added, removed or replaced.
+
+    Spark lists the files, so tables can lie in any store; their contents aren't read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(mark)).first())
 
 
 def _nan_cells(df: DataFrame) -> Column:

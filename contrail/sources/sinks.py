@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,8 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 VERSION_PREFIX = "_v-"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, whichever store it is, and the path in its terms."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -35,14 +36,14 @@ def new_version(path: str) -> str:
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest version folder inside ``path`` whose write was committed, if any."""
-    fs, root = _hadoop_path(spark, path)
+    fs, root = hadoop_path(spark, path)
     if not fs.exists(root):
         return None
     names = sorted((st.getPath().getName() for st in fs.listStatus(root)
                     if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)), reverse=True)
     for name in names:
         folder = f"{path.rstrip('/')}/{name}"
-        if fs.exists(_hadoop_path(spark, f"{folder}/_SUCCESS")[1]):
+        if fs.exists(hadoop_path(spark, f"{folder}/_SUCCESS")[1]):
             return folder
     return None
 
@@ -61,7 +62,7 @@ def read_latest(spark: SparkSession, path: str) -> DataFrame:
 
 def remove_own_version(spark: SparkSession, folder: str) -> None:
     """Delete a version folder that the caller wrote earlier in the same run."""
-    fs, p = _hadoop_path(spark, folder)
+    fs, p = hadoop_path(spark, folder)
     fs.delete(p, True)
 
 
@@ -87,32 +88,26 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return df.sparkSession.read.parquet(folder)
 
 
-def write_results(tables: Mapping[str, DataFrame], root: str) -> DataFrame:
-    """Write each named result to ``root/<name>`` and return (result, rows) per table."""
-    spark = None
-    rows = []
-    for name, df in tables.items():
-        spark = df.sparkSession
-        back = write_table(df, f"{root.rstrip('/')}/{name}")
-        rows.append((name, back.count()))
-    return spark.createDataFrame(rows, "result string, rows bigint")
-
-
 def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> str:
     """Write the chosen columns as a new CSV version (one header line per file) under ``path``.
 
+    Values keep their outer spaces, quotes are doubled, an empty string is written as two quotes and a
+    null as nothing.
     Returns the version folder written.
     """
     folder = new_version(path)
     (df.select(*columns).write.mode("errorifexists")
-     .option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("header", True).option("escape", '"').option("timestampNTZFormat", TIMESTAMP_FORMAT)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampFormat", TIMESTAMP_FORMAT).csv(folder))
     return folder
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read the newest CSV export under ``path`` under a declared schema."""
-    return (spark.read.option("header", True).option("timestampNTZFormat", TIMESTAMP_FORMAT)
+    # A null mark that no value can be tells missing values from empty strings.
+    return (spark.read.option("header", True).option("escape", '"').option("nullValue", "\0")
+            .option("emptyValue", "").option("timestampNTZFormat", TIMESTAMP_FORMAT)
             .option("timestampFormat", TIMESTAMP_FORMAT).option("mode", "FAILFAST")
             .schema(schema).csv(committed_folder(spark, path)))
 

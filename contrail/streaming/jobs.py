@@ -27,16 +27,17 @@ from contrail.operators.cleaning import drop_missing_target, trim_range
 from contrail.operators.joins import unique_dimension
 from contrail.session import broadcast_if_small, scratch_path
 from contrail.sources.readers import nan_to_null, read_table
-from contrail.sources.sinks import new_version, read_latest, remove_own_version
+from contrail.sources.sinks import hadoop_path, new_version, read_latest, remove_own_version
 from contrail.sources.schemas import FLIGHTS_SCHEMA
 
 
 def flight_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """Flight records from a folder (or a single file) of Parquet files, as a stream."""
+    """Flight records from a Parquet table, a folder of files or a single file, as a stream."""
     r = spark.readStream.schema(FLIGHTS_SCHEMA)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isfile(source) or source.endswith(".parquet"):
+    fs, path = hadoop_path(spark, source)
+    if fs.exists(path) and fs.getFileStatus(path).isFile():
         folder, name = os.path.split(source.rstrip("/"))
         r = r.option("pathGlobFilter", name)
         source = folder
@@ -107,8 +108,8 @@ def enriched_flights_query(spark: SparkSession, source: str, weather: DataFrame,
     it is broadcast when its checked size allows (a stream-static left join).
     """
     flights = flight_stream(spark, source, files_per_batch).dropDuplicates([cfg.row_id])
-    dim, n = unique_dimension(weather.select(*cfg.join_keys, *cfg.measures), cfg.join_keys)
-    side = broadcast_if_small(dim, n)
+    dim, n = unique_dimension(weather, cfg.join_keys)
+    side = broadcast_if_small(dim.select(*cfg.join_keys, *cfg.measures), n)
     enriched = (flights.select(*ENRICHED_COLUMNS).join(side, on=list(cfg.join_keys), how="left")
                 .select(*ENRICHED_COLUMNS, *cfg.measures))
     w = (enriched.writeStream.outputMode("append").format("parquet").option("path", out)

@@ -67,18 +67,19 @@ def merge_batch(spark: SparkSession, batch: DataFrame, weather_dim: DataFrame, o
     base_path, gm_path, mt_path = f"{out}/base", f"{out}/group_medians", f"{out}/model_table"
     glob_path = f"{out}/column_medians"
     measures = list(cfg.measures)
-    new = kept_flights(batch, cfg).cache()
-    months = sorted(r["month"] for r in new.select("month").distinct().collect())
+    arrived = kept_flights(batch, cfg).cache()
+    months = sorted(r["month"] for r in arrived.select("month").distinct().collect())
     if not months:
-        new.unpersist()
+        arrived.unpersist()
         return
+    new = arrived
     has_base = _exists(spark, base_path)
     if has_base:
         seen = spark.read.parquet(base_path).filter(F.col("month").isin(months)).select(cfg.row_id)
         new = new.join(seen, on=cfg.row_id, how="left_anti")
     enriched = new.join(weather_dim, on=list(cfg.join_keys), how="left")
     rebalanced(enriched, ["month"]).write.mode("append").partitionBy("month").parquet(base_path)
-    new.unpersist()
+    arrived.unpersist()
 
     base = spark.read.parquet(base_path)
     touched = base.filter(F.col("month").isin(months))
@@ -108,8 +109,8 @@ def upsert_query(spark: SparkSession, source: str, weather: DataFrame, out: str,
                  cfg: StudyConfig = DEFAULT_CONFIG, files_per_batch: int | None = None,
                  available_now: bool = True) -> StreamingQuery:
     """Start the streaming upsert of flight records from ``source`` into ``out``."""
-    dim, n = unique_dimension(weather.select(*cfg.join_keys, *cfg.measures), cfg.join_keys)
-    dim = broadcast_if_small(dim, n)
+    dim, n = unique_dimension(weather, cfg.join_keys)
+    dim = broadcast_if_small(dim.select(*cfg.join_keys, *cfg.measures), n)
 
     def each(batch: DataFrame, epoch_id: int) -> None:
         merge_batch(spark, batch, dim, out, cfg)
