@@ -233,9 +233,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     nodes = features.where("node is not null")        # copies repeat their node
     firsts = nodes.groupBy("node").agg(F.min("key").alias("first"))
 
-    meets = nodes.select("node", "size", F.explode("prefix").alias("shingle")).distinct()
-    shared = meets.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    met = materialize(meets.join(shared, "shingle"), "shared-shingles")
+    meets = nodes.select("node", "size", F.explode("prefix").alias("shingle"))
+    mark = F.xxhash64("node")         # numbers, unlike binary keys, are aggregated without a sort
+    shared = (meets.groupBy("shingle").agg(F.min(mark).alias("low"), F.max(mark).alias("high"))
+              .where("low != high").select("shingle"))
+    met = materialize(meets.join(shared, "shingle").distinct(), "shared-shingles")
     # The text that others were copied from has no edits of its own, so the most of its shingles are shared.
     typical = met.groupBy("node", "size").agg((F.count("*") / prefix_length("size", percent)).alias("typical"))
     heads = (met.join(typical, ["node", "size"]).groupBy("shingle")
@@ -247,8 +249,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     links = _similar(best.select(F.col("node").alias("a"), F.col("best.head").alias("b")), nodes, percent)
     roots = connected_components(links)
 
-    placed = met.select("node", "size", "shingle", "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("shingle")
+    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mark = F.xxhash64("root")
+    mixed = (placed.groupBy("shingle").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.count("*").alias("n"))
+             .where("low != high").select("shingle", "n"))
     parts = F.ceil(F.col("n") / GROUP).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
     spread = (placed.join(mixed, "shingle").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
