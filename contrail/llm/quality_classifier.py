@@ -45,7 +45,7 @@ def text_statistics(text: str | None) -> list[float]:
         np.log1p(len(lines)), n / len(lines), len(np.unique(hashes)) / words, len(set(lines)) / len(lines),
         1 - len(np.unique(pairs)) / max(1, len(pairs)), float((ends - starts == 1).sum()) / words,
         float(np.isin(last, list(b"#*$%&|<>!")).sum()) / words, float(seen[128:].sum()) / n,
-        len(zlib.compress(raw[:4096], 1)) / min(n, 4096),
+        len(zlib.compress(raw, 1)) / n,
     ]
 
 
