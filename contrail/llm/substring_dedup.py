@@ -65,14 +65,16 @@ def matching_passages(left: np.ndarray, right: np.ndarray, anchors: list[tuple[i
         if b - a < width or not inside:
             continue
         best = (0, 0, 0)
-        for shift in sorted(set(inside), key=lambda s: -inside.count(s))[:8]:
-            low, high = max(a, -shift), min(b, len(right) - shift)       # the part that has a counterpart
-            if high - low >= width:
-                x, y = np.unique(left[low:high]), np.unique(right[low + shift:high + shift])
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                share = 100 * both // (len(x) + len(y) - both)
-                if share >= percent:
-                    best = max(best, (high - low, share, -shift))
+        span = lambda shift: min(b, len(right) - shift) - max(a, -shift)       # the part that has a counterpart
+        for shift in sorted(set(inside), key=lambda s: (-span(s), s)):
+            if span(shift) < max(width, best[0]):
+                break                          # no later one is longer
+            low = max(a, -shift)
+            x, y = np.unique(left[low:low + span(shift)]), np.unique(right[low + shift:low + shift + span(shift)])
+            both = len(np.intersect1d(x, y, assume_unique=True))
+            share = 100 * both // (len(x) + len(y) - both)
+            if share >= percent:
+                best = max(best, (span(shift), share, -shift))
         if best[0]:
             size, share, shift = best[0], best[1], -best[2]
             low = max(a, -shift)
