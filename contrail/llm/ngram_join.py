@@ -79,6 +79,28 @@ def prefix_length(size: str, percent: int) -> Column:
     return F.col(size) - F.ceil(percent * F.col(size) / 100) + 1
 
 
+def bitmap(found: np.ndarray, size: int) -> np.ndarray:
+    """``size`` bits, a power of two, with those set that the shingles' last bits name."""
+    bits = np.zeros(size, np.uint8)
+    bits[(found & np.uint64(size - 1)).astype(np.int64)] = 1
+    return np.packbits(bits)
+
+
+def long_signature(found: np.ndarray) -> bytes | None:
+    """A bitmap with two bits or more for each shingle of a long text; None if ``SIGNATURE`` bits are that many."""
+    size = 1 << (2 * len(found) - 1).bit_length() if len(found) else 0
+    return bitmap(found, size).tobytes() if size > SIGNATURE else None
+
+
+def most_overlap(left: bytes, left_size: int, right: bytes, right_size: int) -> int:
+    """How many shingles two sets with these long signatures can share at most."""
+    a, b = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    width = min(len(a), len(b))
+    a, b = (np.bitwise_or.reduce(x.reshape(-1, width)) for x in (a, b))      # a longer bitmap folds onto a shorter one
+    hidden = min(left_size - int(np.bitwise_count(a).sum()), right_size - int(np.bitwise_count(b).sum()))
+    return int(np.bitwise_count(a & b).sum()) + hidden
+
+
 def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         levels = _levels(common)
@@ -87,15 +109,13 @@ def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
             for text in batch["text"]:
                 found = text_shingles(text, WORDS)
                 order = np.argsort(levels[_slots(found)], kind="stable")[:prefix_size(len(found), percent)]
-                bits = np.zeros(SIGNATURE, np.uint8)
-                bits[(found & np.uint64(SIGNATURE - 1)).astype(np.int64)] = 1
                 node = blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-                rows.append((node, len(found), found[order].view(np.int64), np.packbits(bits).tobytes()))
-            out = pd.DataFrame(rows, columns=["node", "size", "prefix", "bits"])
+                rows.append((node, len(found), found[order].view(np.int64), bitmap(found, SIGNATURE).tobytes(), long_signature(found)))
+            out = pd.DataFrame(rows, columns=["node", "size", "prefix", "bits", "signature"])
             yield pd.concat([batch.reset_index(drop=True), out], axis=1)
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInPandas(describe, f"key {kind}, text string, node binary, size int, prefix array<long>, bits binary")
+    return docs.mapInPandas(describe, f"key {kind}, text string, node binary, size int, prefix array<long>, bits binary, signature binary")
 
 
 def _possible(low: np.ndarray, high: np.ndarray, bits: np.ndarray, hidden: np.ndarray, a: np.ndarray, b: np.ndarray,
@@ -194,9 +214,25 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield rest
 
 
+def _possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The distinct ``pairs`` without those of long texts whose signatures overlap too little.
+
+    ``SIGNATURE`` bits say little about long texts, which are the dearest to bring together.
+    """
+    @F.pandas_udf("boolean")
+    def possible(left: pd.Series, left_size: pd.Series, right: pd.Series, right_size: pd.Series) -> pd.Series:
+        return pd.Series([a is None or b is None or (100 + percent) * most_overlap(a, int(m), b, int(n)) >= percent * (m + n)
+                          for a, m, b, n in zip(left, left_size, right, right_size)], dtype=bool)
+
+    known = nodes.where("signature is not null").select("node", "size", "signature").dropDuplicates(["node"])
+    side = lambda name: known.select(F.col("node").alias(name), F.struct("signature", "size").alias(f"of_{name}"))
+    both = pairs.distinct().join(side("a"), "a", "left").join(side("b"), "b", "left")
+    return both.where(possible("of_a.signature", "of_a.size", "of_b.signature", "of_b.size")).select("a", "b")
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets reach the similarity, by comparing the sets themselves."""
-    pairs = materialize(pairs.distinct(), "pairs")
+    pairs = materialize(_possible_pairs(pairs, nodes, percent), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = materialize(nodes.select("node", "text").join(broadcast_if_small(needed, needed.count()), "node", "left_semi")
                         .dropDuplicates(["node"]), "pair-texts")

@@ -241,6 +241,16 @@ def test_signature_tree_loses_no_pair():
     assert {frozenset((i, j)) for i in range(120) for j in range(i) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])} <= found
 
 
+def test_long_signatures_bound_the_overlap():
+    for size, shared in [(600, 500), (3000, 100), (3000, 2900), (9000, 8000)]:
+        numbers = RNG.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
+        a, b = np.unique(numbers[:size]), np.unique(numbers[size - shared:2 * size - shared - size // 10])
+        most = ngram_join.most_overlap(ngram_join.long_signature(a), len(a), ngram_join.long_signature(b), len(b))
+        assert len(np.intersect1d(a, b)) <= most <= min(len(a), len(b))
+        assert shared > 100 or most < 0.8 * size          # sets with little in common are told apart
+    assert ngram_join.long_signature(np.arange(512, dtype=np.uint64)) is None
+
+
 def test_components(spark):
     links = [(i, i + 1) for i in range(1, 30)] + [(50, 40), (41, 50), (7, 7)]
     got = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
