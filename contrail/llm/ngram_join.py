@@ -109,13 +109,13 @@ def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
             for text in batch["text"]:
                 found = text_shingles(text, WORDS)
                 order = np.argsort(levels[_slots(found)], kind="stable")[:prefix_size(len(found), percent)]
-                node = blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
-                rows.append((node, len(found), found[order].view(np.int64), bitmap(found, SIGNATURE).tobytes(), long_signature(found)))
-            out = pd.DataFrame(rows, columns=["node", "size", "prefix", "bits", "signature"])
+                digest = blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
+                rows.append((digest, len(found), found[order].view(np.int64), bitmap(found, SIGNATURE).tobytes(), long_signature(found)))
+            out = pd.DataFrame(rows, columns=["digest", "size", "prefix", "bits", "signature"])
             yield pd.concat([batch.reset_index(drop=True), out], axis=1)
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInPandas(describe, f"key {kind}, text string, node binary, size int, prefix array<long>, bits binary, signature binary")
+    return docs.mapInPandas(describe, f"key {kind}, text string, digest binary, size int, prefix array<long>, bits binary, signature binary")
 
 
 def _possible(low: np.ndarray, high: np.ndarray, bits: np.ndarray, hidden: np.ndarray, a: np.ndarray, b: np.ndarray,
@@ -197,7 +197,7 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
                 if apart.any():
                     yield pd.DataFrame({"a": np.minimum(nodes[a[apart]], nodes[b[apart]]), "b": np.maximum(nodes[a[apart]], nodes[b[apart]])})
 
-    return groups.mapInPandas(walk, "a binary, b binary")
+    return groups.mapInPandas(walk, "a long, b long")
 
 
 def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -224,7 +224,7 @@ def _possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
         return pd.Series([a is None or b is None or (100 + percent) * most_overlap(a, int(m), b, int(n)) >= percent * (m + n)
                           for a, m, b, n in zip(left, left_size, right, right_size)], dtype=bool)
 
-    known = nodes.where("signature is not null").select("node", "size", "signature").dropDuplicates(["node"])
+    known = nodes.where("signature is not null").select("node", "size", "signature")
     side = lambda name: known.select(F.col("node").alias(name), F.struct("signature", "size").alias(f"of_{name}"))
     both = pairs.distinct().join(side("a"), "a", "left").join(side("b"), "b", "left")
     return both.where(possible("of_a.signature", "of_a.size", "of_b.signature", "of_b.size")).select("a", "b")
@@ -234,8 +234,8 @@ def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets reach the similarity, by comparing the sets themselves."""
     pairs = materialize(_possible_pairs(pairs, nodes, percent), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(nodes.select("node", "text").join(broadcast_if_small(needed, needed.count()), "node", "left_semi")
-                        .dropDuplicates(["node"]), "pair-texts")
+    texts = materialize(nodes.select("node", "text").join(broadcast_if_small(needed, needed.count()), "node", "left_semi"),
+                        "pair-texts")
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -265,15 +265,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     """
     ship_library(docs.sparkSession)
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    features = materialize(_features(rows, percent, common_shingles(rows.select("text"))), "shingles")
-    nodes = features.where("node is not null")        # copies repeat their node
-    firsts = nodes.groupBy("node").agg(F.min("key").alias("first"))
-
-    meets = nodes.select("node", "size", F.explode("prefix").alias("shingle"))
-    mark = F.xxhash64("node")         # numbers, unlike binary keys, are aggregated without a sort
-    shared = (meets.groupBy("shingle").agg(F.min(mark).alias("low"), F.max(mark).alias("high"))
-              .where("low != high").select("shingle"))
-    met = materialize(meets.join(shared, "shingle").distinct(), "shared-shingles")
+    described = _features(rows, percent, common_shingles(rows.select("text")))
+    features = materialize(described.withColumn("node", F.monotonically_increasing_id()), "shingles")
+    nodes = features.where("digest is not null")
+    # One row stands for all with the same shingles.  Its number takes far less room in a shuffle than the digest.
+    firsts = materialize(nodes.groupBy("digest").agg(F.min("node").alias("node"), F.min("key").alias("first")), "distinct-sets")
+    single = nodes.select("node", "size", "prefix").join(broadcast_if_small(firsts.select("node"), firsts.count()), "node", "left_semi")
+
+    meets = single.select("node", "size", F.explode("prefix").alias("shingle"))
+    shared = meets.groupBy("shingle").count().where("count > 1").select("shingle")
+    met = materialize(meets.join(shared, "shingle"), "shared-shingles")
     # The text that others were copied from has no edits of its own, so the most of its shingles are shared.
     typical = met.groupBy("node", "size").agg((F.count("*") / prefix_length("size", percent)).alias("typical"))
     heads = (met.join(typical, ["node", "size"]).groupBy("shingle")
@@ -286,21 +287,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     roots = connected_components(links)
 
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mark = F.xxhash64("root")
-    mixed = (placed.groupBy("shingle").agg(F.min(mark).alias("low"), F.max(mark).alias("high"), F.count("*").alias("n"))
+    mixed = (placed.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
              .where("low != high").select("shingle", "n"))
     parts = F.ceil(F.col("n") / GROUP).cast("int")
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
     spread = (placed.join(mixed, "shingle").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
               .withColumn("group", F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other"))))
-    bits = nodes.select("node", "bits").dropDuplicates(["node"])
-    groups = spread.select("group", "node", "root", "size").join(bits, "node").repartition("group").sortWithinPartitions("group")
+    groups = spread.select("group", "node", "root", "size").join(nodes.select("node", "bits"), "node").repartition("group").sortWithinPartitions("group")
     more = _similar(_tree_pairs(groups, percent), nodes, percent)
     roots = connected_components(links.unionByName(more))
 
     named = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     least = named.groupBy("root").agg(F.min("first").alias("component"))
-    component = named.join(least, "root").select("node", "component")
-    out = features.select("key", "node", "size").join(component, "node", "left")
+    component = named.join(least, "root").select("digest", "component")
+    out = features.select("key", "digest", "size").join(component, "digest", "left")
     return out.select(F.col("key").alias(key), F.col("size").cast("long").alias("n_shingles"),
-                      F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("component")).alias("component"))
+                      F.when(F.col("digest").isNull(), F.col("key")).otherwise(F.col("component")).alias("component"))
