@@ -2,7 +2,9 @@
 
 Documents with equal shingle sets form one node.  Two sets that overlap enough must share one of the first
 few shingles in any fixed order, so nodes meet in groups that share such a shingle; the order puts shingles
-that many documents have last, which keeps the groups small.
+that many documents have last, which keeps the groups small.  In the group of the first shingle that two sets
+share, neither has more of the other's shingles than it has from this one on (``ahead``), which rules out most
+pairs that meet by chance.
 
 A first pass links each node to the first node of the group that it shares most with.  That already joins
 large families of copies, without pairs among them.  What it leaves apart is settled by signature trees:
@@ -112,23 +114,23 @@ def _features(docs: DataFrame, percent: int, common: bytes) -> DataFrame:
                 digest = blake2b(found.tobytes(), digest_size=16).digest() if len(found) else None
                 rows.append((digest, len(found), found[order].view(np.int64), bitmap(found, SIGNATURE).tobytes(), long_signature(found)))
             out = pd.DataFrame(rows, columns=["digest", "size", "prefix", "bits", "signature"])
-            yield pd.concat([batch.reset_index(drop=True), out], axis=1)
+            yield pd.concat([batch[["key", "text_hash"]], out], axis=1)
 
     kind = docs.schema["key"].dataType.simpleString()
-    return docs.mapInPandas(describe, f"key {kind}, text string, digest binary, size int, prefix array<long>, bits binary, signature binary")
+    return docs.mapInPandas(describe, f"key {kind}, text_hash long, digest binary, size int, prefix array<long>, bits binary, signature binary")
 
 
-def _possible(low: np.ndarray, high: np.ndarray, bits: np.ndarray, hidden: np.ndarray, a: np.ndarray, b: np.ndarray,
-              percent: int) -> np.ndarray:
+def _possible(low: np.ndarray, high: np.ndarray, ahead: np.ndarray, bits: np.ndarray, hidden: np.ndarray, a: np.ndarray,
+              b: np.ndarray, percent: int) -> np.ndarray:
     """Whether sets of the nodes ``a`` can reach the similarity with sets of the nodes ``b``.
 
-    ``low`` and ``high`` bound the sizes of a node's sets.  Several shingles may share a bit, so a set can
-    overlap by ``hidden`` more than its bits show.
+    ``low`` and ``high`` bound the sizes of a node's sets, and they overlap by ``ahead`` at most.  Several
+    shingles may share a bit, so a set can overlap by ``hidden`` more than its bits show.
     """
-    close = (100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
+    close = ((100 * high[a] >= percent * low[b]) & (100 * high[b] >= percent * low[a])
+             & ((100 + percent) * np.minimum(ahead[a], ahead[b]) >= percent * (low[a] + low[b])))
     a, b = a[close], b[close]
     overlap = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) + np.minimum(hidden[a], hidden[b])
-    overlap = np.minimum(overlap, np.minimum(high[a], high[b]))
     close[close] = (100 + percent) * overlap >= percent * (low[a] + low[b])
     return close
 
@@ -140,14 +142,14 @@ def _hidden(sizes: np.ndarray, bits: np.ndarray) -> np.ndarray:
 class SignatureTree:
     """Sets as leaves; above them nodes with the OR of their bitmaps and the range of their sizes."""
 
-    def __init__(self, sizes: np.ndarray, bits: np.ndarray, percent: int):
+    def __init__(self, sizes: np.ndarray, ahead: np.ndarray, bits: np.ndarray, percent: int):
         self.percent, self.order = percent, np.argsort(sizes, kind="stable")
-        sizes, bits = sizes[self.order], bits[self.order]
-        self.levels = [(sizes, sizes, bits, _hidden(sizes, bits))]
+        sizes, ahead, bits = sizes[self.order], ahead[self.order], bits[self.order]
+        self.levels = [(sizes, sizes, ahead, bits, _hidden(sizes, bits))]
         while len(self.levels[-1][0]) > 1:
-            low, high, bits, hidden = self.levels[-1]
+            low, high, ahead, bits, hidden = self.levels[-1]
             at = np.arange(0, len(low), FAN)
-            self.levels.append((np.minimum.reduceat(low, at), np.maximum.reduceat(high, at),
+            self.levels.append((np.minimum.reduceat(low, at), np.maximum.reduceat(high, at), np.maximum.reduceat(ahead, at),
                                 np.bitwise_or.reduceat(bits, at), np.maximum.reduceat(hidden, at)))
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -180,17 +182,18 @@ def _tree_pairs(groups: DataFrame, percent: int) -> DataFrame:
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _whole_groups(batches):
             nodes, roots, owner = (rows[c].to_numpy() for c in ("node", "root", "group"))
-            sizes, bits = rows["size"].to_numpy(np.int64), np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
+            sizes, ahead = rows["size"].to_numpy(np.int64), rows["ahead"].to_numpy(np.int64)
+            bits = np.frombuffer(b"".join(rows["bits"]), np.uint64).reshape(len(rows), -1)
             starts = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             counts = np.diff(np.append(starts, len(rows)))
             small = np.repeat(counts <= FAN, counts)
             found, hidden = [], _hidden(sizes, bits)
             for step in range(1, min(FAN, len(rows))):
                 a = np.flatnonzero(small[:-step] & (owner[:-step] == owner[step:]))
-                a = a[_possible(sizes, sizes, bits, hidden, a, a + step, percent)]
+                a = a[_possible(sizes, sizes, ahead, bits, hidden, a, a + step, percent)]
                 found.append((a, a + step))
             for start, count in zip(starts[counts > FAN], counts[counts > FAN]):
-                tree = SignatureTree(sizes[start:start + count], bits[start:start + count], percent)
+                tree = SignatureTree(*(x[start:start + count] for x in (sizes, ahead, bits)), percent)
                 found += [(a + start, b + start) for a, b in tree.pairs()]
             for a, b in found:
                 apart = roots[a] != roots[b]
@@ -230,12 +233,19 @@ def _possible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return both.where(possible("of_a.signature", "of_a.size", "of_b.signature", "of_b.size")).select("a", "b")
 
 
-def _similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text of each of the ``nodes``, looked up in ``rows`` by key and hash; repeated rows count once."""
+    wanted = nodes.select("node", F.col("key").alias("node_key"), F.col("text_hash").alias("node_hash"))
+    same = F.col("key").eqNullSafe(F.col("node_key")) & (F.col("text_hash") == F.col("node_hash"))
+    return rows.join(broadcast_if_small(wanted, wanted.count()), same).groupBy("node").agg(F.any_value("text").alias("text"))
+
+
+def _similar(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose shingle sets reach the similarity, by comparing the sets themselves."""
     pairs = materialize(_possible_pairs(pairs, nodes, percent), "pairs")
     needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = materialize(nodes.select("node", "text").join(broadcast_if_small(needed, needed.count()), "node", "left_semi"),
-                        "pair-texts")
+    paired = nodes.select("node", "key", "text_hash").join(broadcast_if_small(needed, needed.count()), "node", "left_semi")
+    texts = materialize(_texts(rows, paired), "pair-texts")
 
     @F.pandas_udf("boolean")
     def alike(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -262,9 +272,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     Null and empty texts have no shingles and are linked with nothing.  Repeated rows are linked with each
     other.  A null key takes part; a component of null keys alone has a null ``component``.  An empty table
     stays empty.
+
+    ``docs`` is read four times, so that its texts needn't be stored again: write it out first if it is dear
+    to compute or differs from one reading to the next.
     """
     ship_library(docs.sparkSession)
-    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     described = _features(rows, percent, common_shingles(rows.select("text")))
     features = materialize(described.withColumn("node", F.monotonically_increasing_id()), "shingles")
     nodes = features.where("digest is not null")
@@ -272,8 +285,13 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     firsts = materialize(nodes.groupBy("digest").agg(F.min("node").alias("node"), F.min("key").alias("first")), "distinct-sets")
     single = nodes.select("node", "size", "prefix").join(broadcast_if_small(firsts.select("node"), firsts.count()), "node", "left_semi")
 
-    meets = single.select("node", "size", F.explode("prefix").alias("shingle"))
-    shared = meets.groupBy("shingle").count().where("count > 1").select("shingle")
+    meets = (single.select("node", "size", F.posexplode("prefix").alias("at", "shingle"))
+             .select("shingle", "node", "size", (F.col("size") - F.col("at")).alias("ahead")).repartition("shingle"))
+    # The counts use every column of ``meets``, so Spark shuffles it once for both sides of the join.
+    counts = meets.groupBy("shingle").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("n"),
+                                          F.min("ahead").alias("ahead"), F.sum("size").alias("sizes"))
+    useful = (F.col("n") > 2) | ((100 + percent) * F.col("ahead") >= percent * F.col("sizes"))
+    shared = counts.where((F.col("low") != F.col("high")) & useful).select("shingle")
     met = materialize(meets.join(shared, "shingle"), "shared-shingles")
     # The text that others were copied from has no edits of its own, so the most of its shingles are shared.
     typical = met.groupBy("node", "size").agg((F.count("*") / prefix_length("size", percent)).alias("typical"))
@@ -283,7 +301,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     best = (met.join(heads, "shingle").where(fits).groupBy("node", F.col("head.node").alias("head"))
             .agg(F.count("*").alias("n"), F.first("head.typical").alias("typical"))
             .groupBy("node").agg(F.max(F.struct("typical", "n", "head")).alias("best")))
-    links = _similar(best.select(F.col("node").alias("a"), F.col("best.head").alias("b")), nodes, percent)
+    links = _similar(best.select(F.col("node").alias("a"), F.col("best.head").alias("b")), nodes, rows, percent)
     roots = connected_components(links)
 
     placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -293,8 +311,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     part = F.pmod(F.xxhash64("node"), parts).cast("int")
     spread = (placed.join(mixed, "shingle").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
               .withColumn("group", F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other"))))
-    groups = spread.select("group", "node", "root", "size").join(nodes.select("node", "bits"), "node").repartition("group").sortWithinPartitions("group")
-    more = _similar(_tree_pairs(groups, percent), nodes, percent)
+    groups = spread.select("group", "node", "root", "size", "ahead").join(nodes.select("node", "bits"), "node").repartition("group").sortWithinPartitions("group")
+    more = _similar(_tree_pairs(groups, percent), nodes, rows, percent)
     roots = connected_components(links.unionByName(more))
 
     named = firsts.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -236,11 +236,24 @@ def test_signature_tree_loses_no_pair():
     for i, s in enumerate(sets):
         for x in s:
             bits[i, x % 1024 // 8] |= 1 << x % 8
-    tree = ngram_join.SignatureTree(np.array([len(s) for s in sets]), bits.view(np.uint64), 80)
+    sizes = np.array([len(s) for s in sets])
+    tree = ngram_join.SignatureTree(sizes, sizes, bits.view(np.uint64), 80)
     found = {frozenset((int(i), int(j))) for a, b in tree.pairs() for i, j in zip(a, b)}
     assert {frozenset((i, j)) for i in range(120) for j in range(i) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])} <= found
 
 
+def test_signature_tree_finds_pairs_in_the_group_of_their_first_shared_shingle():
+    sets = [set(range(i, i + 60)) for i in range(0, 40, 2)]
+    bits = np.concatenate([ngram_join.bitmap(np.array(sorted(s), np.uint64), ngram_join.SIGNATURE)[None] for s in sets])
+    found = set()
+    for shingle in range(2, 96):                     # those that two sets or more hold
+        held = [i for i, s in enumerate(sets) if shingle in s]
+        ahead = np.array([sum(x >= shingle for x in sets[i]) for i in held])
+        tree = ngram_join.SignatureTree(np.full(len(held), 60), ahead, bits.view(np.uint64)[held], 80)
+        found |= {frozenset((held[i], held[j])) for a, b in tree.pairs() for i, j in zip(a, b)}
+    assert found == {frozenset((i, j)) for i in range(20) for j in range(i) if 5 * len(sets[i] & sets[j]) >= 4 * len(sets[i] | sets[j])}
+
+
 def test_long_signatures_bound_the_overlap():
     for size, shared in [(600, 500), (3000, 100), (3000, 2900), (9000, 8000)]:
         numbers = RNG.integers(0, 1 << 63, 2 * size, dtype=np.uint64)
