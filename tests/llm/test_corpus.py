@@ -229,6 +229,14 @@ def test_near_duplicates_equal_all_pairs(spark, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_with_null_and_repeated_keys(spark):
+    text = prose(100, 900)
+    near, other = text + " more", prose(100, 901)
+    rows = [(None, text), (None, text), (7, near), (7, near), (7, other), (9, other), (None, None)]
+    found = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component"] or 0) for r in found) == [(0, 0), (0, 7), (0, 7), (7, 7), (7, 7), (7, 7), (9, 7)]
+
+
 def test_signature_tree_loses_no_pair():
     sets = [set(RNG.choice(300, RNG.integers(20, 60), replace=False)) for _ in range(60)]
     sets += [set(list(s)[2:]) for s in sets]
