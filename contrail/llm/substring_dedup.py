@@ -47,38 +47,80 @@ def word_shingles(text: str | None) -> np.ndarray:
     return shingles(hash_words(*split_words(text or "")), WORDS)
 
 
-def matching_passages(left: np.ndarray, right: np.ndarray, anchors: list[tuple[int, int]], width: int,
+def _equal_runs(left: np.ndarray, right: np.ndarray, gap: int) -> list[tuple[int, int, int]]:
+    """(start in left, start in right, size) of equal runs from the start on, until more than ``gap`` is skipped."""
+    i, j, runs = 0, 0, []
+    while True:
+        size, step = 0, 32
+        while True:
+            x, y = left[i + size:i + size + step], right[j + size:j + size + step]
+            shorter = min(len(x), len(y))
+            same = x[:shorter] == y[:shorter]
+            if not same.all():
+                size += int(same.argmin())
+                break
+            size, step = size + shorter, 4 * step
+            if not shorter:
+                break
+        if size:
+            runs.append((i, j, size))
+        i, j = i + size, j + size
+        x, y = np.nonzero(left[i:i + gap + 1, None] == right[None, j:j + gap + 1])
+        if not len(x) or (x + y).min() > gap:
+            return runs
+        nearest = (x + y).argmin()
+        i, j = i + int(x[nearest]), j + int(y[nearest])
+
+
+def _similar_parts(runs: np.ndarray, percent: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """(start, end in left, start, end in right, equal shingles) of the longest similar part of ``runs``, then of the rest."""
+    waiting = [runs]
+    while waiting:
+        runs = waiting.pop()
+        if not len(runs):
+            continue
+        starts, sizes = runs[:, :2], runs[:, 2]
+        gaps = (starts[1:] - starts[:-1] - sizes[:-1, None]).sum(1)
+        # A part is similar if its equal shingles outweigh those in its gaps.
+        after = np.cumsum((100 - percent) * sizes - percent * np.concatenate(([0], gaps)))
+        before = after - (100 - percent) * sizes
+        last = np.searchsorted(-np.maximum.accumulate(after[::-1])[::-1], -before, "right") - 1
+        first = int((starts[last, 0] + sizes[last] - starts[:, 0]).argmax())
+        end = int(last[first])
+        yield (int(starts[first, 0]), int(starts[end, 0] + sizes[end]), int(starts[first, 1]),
+               int(starts[end, 1] + sizes[end]), int(sizes[first:end + 1].sum()))
+        waiting += [runs[:first], runs[end + 1:]]
+
+
+def matching_passages(left: np.ndarray, right: np.ndarray, anchors: list[tuple[int, list[int]]], width: int,
                       percent: int) -> list[tuple[int, int, int, int]]:
     """(start in left, start in right, shingles, similarity in percent) of each passage that both texts hold.
 
-    ``anchors`` are positions (left, right) of equal shingles.  A passage is a stretch of shingles that the
-    other text has too; a changed word breaks as many shingles as it has words, so short gaps are closed.
-    The Jaccard similarity of the passage and its counterpart must reach ``percent``.
+    ``anchors`` are positions in left, each with all positions in right that hold the same.  From each, equal runs are followed both ways
+    over gaps; longer gaps than those followed only part passages that are long enough by themselves.  Of
+    the shingles of a passage and its counterpart, ``percent`` must agree in order.  A passage with edits at
+    its ends is as wide as ``width`` with them.
     """
-    known = np.flatnonzero(np.isin(left, right))
-    if not len(known):
-        return []
-    breaks = np.flatnonzero(np.diff(known) > 2 * WORDS)
-    found = []
-    for a, b in zip(known[np.concatenate(([0], breaks + 1))], known[np.concatenate((breaks, [-1]))] + 1):
-        inside = [r - l for l, r in anchors if a <= l < b]
-        if b - a < width or not inside:
+    gap = 2 * (width - 1) * (100 - percent) // percent
+    covered, followed, found = np.zeros(len(left), bool), {}, []
+    for l, r in ((l, r) for l, places in sorted(anchors) if not covered[l] for r in places):
+        if covered[l] or followed.get(r - l, 0) > l:
             continue
-        best = (0, 0, 0)
-        span = lambda shift: min(b, len(right) - shift) - max(a, -shift)       # the part that has a counterpart
-        for shift in sorted(set(inside), key=lambda s: (-span(s), s)):
-            if span(shift) < max(width, best[0]):
-                break                          # no later one is longer
-            low = max(a, -shift)
-            x, y = np.unique(left[low:low + span(shift)]), np.unique(right[low + shift:low + shift + span(shift)])
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            share = 100 * both // (len(x) + len(y) - both)
+        back = [(l - i - n, r - j - n, n) for i, j, n in _equal_runs(left[:l][::-1], right[:r][::-1], gap)]
+        runs = back[::-1] + [(l + i, r + j, n) for i, j, n in _equal_runs(left[l:], right[r:], gap)]
+        for i, j, n in runs:
+            followed[j - i] = max(followed.get(j - i, 0), i + n)
+        for a, b, c, d, both in _similar_parts(np.array(runs), percent):
+            missing = max(0, width - (b - a))
+            ahead = min(missing, a, c)
+            behind = missing - ahead
+            if behind > min(len(left) - b, len(right) - d):
+                continue
+            a, b, c, d = a - ahead, b + behind, c - ahead, d + behind
+            share = 100 * both // (b - a + d - c - both)
             if share >= percent:
-                best = max(best, (span(shift), share, -shift))
-        if best[0]:
-            size, share, shift = best[0], best[1], -best[2]
-            low = max(a, -shift)
-            found.append((int(low), int(low + shift), int(size), int(share)))
+                covered[a:b] = True
+                found.append((a, c, b - a, share))
     return found
 
 
@@ -133,7 +175,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
     def verify(left: pd.Series, right: pd.Series, anchors: pd.Series) -> pd.Series:
         hashed = lru_cache(maxsize=64)(word_shingles)
         return pd.Series([[dict(zip(("start", "other_start", "size", "similarity"), found)) for found in matching_passages(
-            hashed(a), hashed(b), [(x["at"], x["there"]) for x in at], width, percent)] for a, b, at in zip(left, right, anchors)], dtype=object)
+            hashed(a), hashed(b), [(x["at"], [x["there"]]) for x in at], width, percent)] for a, b, at in zip(left, right, anchors)], dtype=object)
 
     there = bodies.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
     found = pairs.join(bodies, "id").join(there, "other").select("id", "other", F.explode(verify("text", "other_text", "anchors")).alias("p"))

@@ -169,6 +169,22 @@ def test_repeated_passages(docs, empty):
     assert substring_dedup.repeated_passages(empty).count() == 0
 
 
+def test_passages_apart_swapped_and_edited():
+    a, b, between = prose(60, 601), prose(60, 602), prose(60, 603)
+
+    def found(left, right):
+        x, y = substring_dedup.word_shingles(left), substring_dedup.word_shingles(right)
+        anchors = [(i, np.flatnonzero(y == v).tolist()) for i, v in enumerate(x) if v in y]
+        return sorted(substring_dedup.matching_passages(x, y, anchors, 46, 80))
+
+    assert found(f"{a} {b}", f"{a} {between} {b}") == [(0, 0, 56, 100), (60, 120, 56, 100)]
+    assert found(f"{a} {b}", f"{b} {a}") == [(0, 60, 56, 100), (60, 0, 56, 100)]
+    passage = prose(50, 604).split(" ")
+    for at in range(50):         # one word changed, added or left out
+        for edit in (["new"], ["new", passage[at]], []):
+            assert found(" ".join([between, *passage, a]), " ".join([b, *passage[:at], *edit, *passage[at + 1:], prose(60, 605)]))
+
+
 def test_compact_windows_cover_every_range():
     values = RNG.integers(0, 40, 60)
     found = {(low, at, high) for low, at, high in substring_dedup.compact_windows(values, 7)}
