@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import (bpe_codec, decontamination, line_dedup, ngram_join, quality_classifier, quality_rules, sharding,
-                          substring_dedup, token_counts, warc)
+from contrail.llm import (bpe_codec, decontamination, fill_in_middle, lexical_search, line_dedup, ngram_join, quality_classifier,
+                          quality_rules, sharding, substring_dedup, token_counts, vector_dedup, warc)
 from contrail.session import scratch_path
 
 CONTEXT_TOKENS = 512              # longest text that fits one training context
@@ -101,3 +101,23 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The shard of each document, with every shard within its byte limit."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return sharding.assign_shards(docs, SHARD_BYTES).drop("text")
+
+
+def search_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that resemble each benchmark item most in their words."""
+    return lexical_search.rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def group_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicate embeddings that each one belongs to; one of each group is kept."""
+    found = vector_dedup.similar_vectors(read(spark, folder, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def make_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document rearranged for filling gaps, and of the text restored from that."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    made = fill_in_middle.fill_in_middle(docs)
+    return made.select("doc_id", F.col("characters").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(F.col("text"), F.col("form")), 256).alias("restored_sha256"))
