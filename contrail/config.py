@@ -85,6 +85,15 @@ BASE_MODEL = ModelSpec("base", "arr_delay", BASE_TERMS, ("dow",))
 WX_MODEL = ModelSpec("wx", "arr_delay", BASE_TERMS + WEATHER_TERMS, ("dow",))
 FE_MODEL = ModelSpec("fe", "arr_delay", BASE_TERMS + WEATHER_TERMS, ("dow", "carrier", "origin"))
 
+# What the fixed-effects model's terms stand for, by the columns that they come from.
+FACTORS = {
+    "time_of_day": ("dep_hour", "is_peak", "is_redeye"),
+    "calendar": ("is_weekend", "is_holiday", "month", "dow"),
+    "weather": WEATHER_TERMS,
+    "carrier": ("carrier",),
+    "origin": ("origin",),
+}
+
 # Headline effects reported from the fixed-effects model.
 KEY_EFFECT_TERMS = ("is_peak", "is_precip", "low_vis", "high_wind", "is_weekend", "is_holiday",
                     "temp", "wind_speed")

@@ -75,6 +75,13 @@ def threshold_flags(df: DataFrame, rules) -> DataFrame:
     return df.withColumns({name: flag(_OPS[op](F.col(col), F.lit(v))) for name, col, op, v in rules})
 
 
+def measure_flag(rule) -> Column:
+    """Whether a flag's measure meets its threshold; null if the measure is missing or NaN."""
+    _, measure, op, threshold = rule
+    value = F.nanvl(F.col(measure), F.lit(None).cast("double"))
+    return _OPS[op](value, F.lit(threshold))
+
+
 def label_codes(code: Column, labels: Mapping[int, str]) -> Column:
     """Display label for a code, matched by key (null for an unknown code)."""
     pairs = []

@@ -3,15 +3,14 @@ backtest, and a fixed-effects model that absorbs hundreds of destination levels.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, FE_MODEL, WX_MODEL
 from contrail.plans.context import study_for
-from contrail.regression.design import Design, Term, build_design
+from contrail.regression.absorbed import fit_absorbed
+from contrail.regression.design import Design, Term, build_design, category_counts, sorted_levels
 from contrail.regression.linalg import scale_matrix, solve_min_norm
 from contrail.regression.ols import fit_grouped, gram_parts, profile
 
@@ -162,91 +161,15 @@ def rolling_month_backtest(spark: SparkSession, data_dir: str, first: int = 4, l
                                        "rmse double, mae double")
 
 
-def _sort(vals):
-    return sorted(vals, key=lambda v: v.encode() if isinstance(v, str) else v)
-
-
-def absorbed_fixed_effects(train: DataFrame, numeric, categorical, y: str):
-    """Least-squares fit with many dummy levels, built from grouped aggregates.
-
-    Dummy columns are one-hot, so every block of X'X is a grouped aggregate:
-    level counts per categorical (and per pair of categoricals), sums of the
-    centred numerics per level, and the numeric cross products.  Three jobs
-    (means, numeric cross products, one grouping-sets pass for all level
-    blocks) and no dense per-row design; the driver receives a matrix of
-    (levels + numerics)^2 entries and solves it exactly.
-    Returns (estimates by term name, identified flags by name, n).
-    """
-    data = train.select(y, *numeric, *categorical).dropna()
-    means = data.agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("ybar"),
-                     *[F.avg(c).alias(c) for c in numeric]).collect()[0]
-    n = int(means["n"])
-    z = {c: F.col(c).cast("double") - F.lit(means[c]) for c in numeric}
-    yc = F.col(y) - F.lit(means["ybar"])
-    cols = ["1"] + list(numeric)
-    zc = {"1": F.lit(1.0), **z}
-    nn = data.agg(*[F.sum(zc[a] * zc[b]).alias(f"{i}_{j}") for i, a in enumerate(cols)
-                    for j, b in enumerate(cols) if j >= i],
-                  *[F.sum(zc[a] * yc).alias(f"{i}_y") for i, a in enumerate(cols)],
-                  F.sum(yc * yc).alias("yy")).collect()[0]
-    # Per-level sums and level-pair counts for every categorical in one grouping-sets pass.
-    sets = [[F.col(c)] for c in categorical] + [[F.col(a), F.col(b)] for a, b in combinations(categorical, 2)]
-    blocks_df = data.groupingSets(sets, *categorical).agg(
-        F.count(F.lit(1)).alias("n"), *[F.sum(zc[a]).alias(f"s{i}") for i, a in enumerate(cols)],
-        F.sum(yc).alias("sy"), *[F.grouping(c).alias(f"g_{c}") for c in categorical])
-    levels, per_level, pairs = {}, {c: {} for c in categorical}, {}
-    for r in blocks_df.collect():
-        active = [c for c in categorical if r[f"g_{c}"] == 0]
-        if len(active) == 1:
-            per_level[active[0]][r[active[0]]] = r
-        elif len(active) == 2:
-            pairs.setdefault((active[0], active[1]), {})[(r[active[0]], r[active[1]])] = r["n"]
-    for c in categorical:
-        levels[c] = _sort(per_level[c])[1:]   # the first level is the baseline
-    for a, b in combinations(categorical, 2):
-        pairs.setdefault((a, b), {})
-    names = [f"{c}" if c != "1" else "Intercept" for c in cols]
-    blocks = [(None, c) for c in cols]
-    for c in categorical:
-        names += [f"{c}[{v}]" for v in levels[c]]
-        blocks += [(c, v) for v in levels[c]]
-    p = len(blocks)
-    g = np.zeros((p, p))
-    gy = np.zeros(p)
-    k_num = len(cols)
-    for i in range(k_num):
-        gy[i] = nn[f"{i}_y"]
-        for j in range(i, k_num):
-            g[i, j] = g[j, i] = nn[f"{i}_{j}"]
-    for i in range(k_num, p):
-        ci, vi = blocks[i]
-        r = per_level[ci][vi]
-        gy[i] = r["sy"]
-        for j in range(k_num):
-            g[i, j] = g[j, i] = r[f"s{j}"]
-        g[i, i] = r["s0"]
-        for j in range(k_num, p):
-            cj, vj = blocks[j]
-            if cj == ci or j <= i:
-                continue
-            key = (ci, cj) if (ci, cj) in pairs else (cj, ci)
-            cnt = pairs[key].get((vi, vj) if key == (ci, cj) else (vj, vi), 0)
-            g[i, j] = g[j, i] = cnt
-    d = np.sqrt(np.where(np.diag(g) > 0, np.diag(g), 1.0))
-    m = np.diag(1.0 / d)
-    sol = solve_min_norm(m @ g @ m, m @ gy, m)
-    return dict(zip(names, sol.beta)), dict(zip(names, sol.identified)), n
-
-
 DEST_REPORTED = ("dep_hour", "is_peak", "is_redeye", "is_holiday", "month", "temp", "dewp", "humid",
                  "wind_speed", "wind_gust", "precip", "pressure", "visib", "is_precip", "low_vis",
                  "high_wind")
 
 
 def fe_model_with_dest_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fixed-effects model plus a dummy per destination; identified slopes only."""
-    st = study_for(spark, data_dir)
-    est, ident, n = absorbed_fixed_effects(st.train, FE_MODEL.numeric,
-                                           FE_MODEL.categorical + ("dest",), Y)
-    rows = [(t, float(est[t]), n) for t in DEST_REPORTED if t in est]
-    return spark.createDataFrame(rows, "term string, estimate double, n bigint")
+    """The fixed-effects model plus an effect for every destination; identified slopes only."""
+    train = study_for(spark, data_dir).train.dropna(subset=[Y, *FE_MODEL.numeric, *FE_MODEL.categorical])
+    counts = category_counts(train, FE_MODEL.categorical)
+    design = build_design(FE_MODEL, sorted_levels(counts))
+    fit = fit_absorbed(train, design, Y, "dest", profile(train, design, Y, counts))
+    return spark.createDataFrame([(t, fit.estimates[t], fit.n) for t in DEST_REPORTED], "term string, estimate double, n bigint")

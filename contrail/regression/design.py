@@ -155,3 +155,11 @@ def linear_predictor(design: Design, beta: np.ndarray, strict_levels: dict[str,
                 F.raise_error(F.concat(F.lit(f"level of {c} unseen in training: "),
                                        F.col(c).cast("string"))).cast("double"))
     return expr
+
+
+def known_levels(levels: dict[str, list]) -> Column:
+    """Whether a row's value of each column is among the column's levels."""
+    known = F.lit(True)
+    for c, values in levels.items():
+        known = known & F.coalesce(F.col(c).isin(list(values)), F.lit(False))
+    return known

@@ -195,6 +195,10 @@ class OlsFit:
     leverage_one: int
     moments: dict = field(default_factory=dict)
     group: str = ""
+    # In centred, scaled coordinates Z = X M, for what is worked out from the fit later on:
+    solution: Solution | None = None
+    scaling: np.ndarray | None = None       # M
+    gram: np.ndarray | None = None          # [Z | y - ybar]'[Z | y - ybar]
 
     @property
     def std_error(self) -> np.ndarray | None:
@@ -258,7 +262,7 @@ def _finish(name: str, design: Design, levels: dict, sol: Solution, m: np.ndarra
         m4 = s4 / n - 4 * mu * s3 / n + 6 * mu ** 2 * s2 / n - 3 * mu ** 4
         moments = {"mean": mu, "m2": m2, "m3": m3, "m4": m4}
     return OlsFit(name, design, levels, beta, cov, sol.rank, n, ssr, sst, ybar, sol.cond,
-                  sol.identified, rob["h1"], moments, group)
+                  sol.identified, rob["h1"], moments, group, sol, m, sub)
 
 
 def _row_space_projection(sol: Solution, m: np.ndarray) -> np.ndarray:

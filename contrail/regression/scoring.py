@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from contrail.functions.stats import normal_quantile
 from contrail.operators.sampling import sample_n
 from contrail.regression.design import linear_predictor
+from contrail.regression.inference import Z_95
 from contrail.regression.ols import OlsFit
 from contrail.session import ship_library
 
@@ -141,3 +142,26 @@ def durbin_watson(df: DataFrame, residual_cols: Sequence[str], order: Sequence[C
             num += (b["first"] - a["last"]) ** 2
         out[c] = num / den if den > 0 else None
     return out
+
+
+def gain_test(test: DataFrame, fits: Mapping[str, OlsFit], pairs: Sequence[tuple[str, str]], cluster: Sequence[str],
+              y: str = "arr_delay") -> DataFrame:
+    """Per (model, baseline) the mean drop in squared error, with an interval that allows for shared disturbances.
+
+    Rows that agree in the ``cluster`` columns may share disturbances.  Only each cluster's count and sums
+    are kept; with fewer than two clusters there is no interval.
+    """
+    scored = predict(test, fits)
+    lost = {name: F.pow(F.col(y) - F.col(f"pred_{name}"), 2) for name in fits}
+    gains = F.array(*[F.struct(F.lit(m).alias("model"), F.lit(b).alias("baseline"), (lost[b] - lost[m]).alias("gain")) for m, b in pairs])
+    clusters = (scored.select(*cluster, F.inline(gains)).groupBy("model", "baseline", *cluster)
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("gain").alias("gain"))).cache()
+    totals = clusters.groupBy("model", "baseline").agg(F.sum("rows").alias("n"), (F.sum("gain") / F.sum("rows")).alias("mean_gain"))
+    every = test.sparkSession.createDataFrame(list(pairs), "model string, baseline string")
+    spread = (clusters.join(F.broadcast(totals), ["model", "baseline"])          # one row for each pair of models
+              .groupBy("model").agg(F.count(F.lit(1)).alias("d"), F.sum(F.pow(F.col("gain") - F.col("rows") * F.col("mean_gain"), 2)).alias("squares")))
+    error = F.when(F.col("d") > 1, F.sqrt(F.col("d") / (F.col("d") - 1) * F.col("squares")) / F.col("n"))
+    return (every.join(totals, ["model", "baseline"], "left").join(spread, "model", "left")
+            .select("model", "baseline", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean_gain", error.alias("std_error"))
+            .withColumns({"ci_low": F.col("mean_gain") - Z_95 * F.col("std_error"), "ci_high": F.col("mean_gain") + Z_95 * F.col("std_error")})
+            .withColumn("better", F.coalesce(F.col("ci_low") > 0, F.lit(False))))

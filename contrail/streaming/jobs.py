@@ -118,7 +118,8 @@ def enriched_flights_query(spark: SparkSession, source: str, weather: DataFrame,
     return w.start()
 
 
-def _run(q: StreamingQuery) -> None:
+def run_to_end(q: StreamingQuery) -> None:
+    """Wait for a query that stops by itself, and raise its error if it failed."""
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
@@ -126,20 +127,20 @@ def _run(q: StreamingQuery) -> None:
 
 def streaming_hourly_delay_by_origin(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "hourly_delay"), scratch_path(spark, "hourly_delay_ckpt")
-    _run(hourly_delay_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", out, ckpt))
+    run_to_end(hourly_delay_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", out, ckpt))
     return read_latest(spark, out)
 
 
 def streaming_daily_delay_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "daily_windows"), scratch_path(spark, "daily_windows_ckpt")
-    _run(daily_window_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", out, ckpt))
+    run_to_end(daily_window_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", out, ckpt))
     return read_latest(spark, out)
 
 
 def streaming_enriched_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = scratch_path(spark, "enriched_flights"), scratch_path(spark, "enriched_flights_ckpt")
     weather = read_table(spark, data_dir, "weather")
-    _run(enriched_flights_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", weather, out, ckpt))
+    run_to_end(enriched_flights_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", weather, out, ckpt))
     return spark.read.parquet(out)
 
 
@@ -147,5 +148,5 @@ def incremental_model_table_upsert(spark: SparkSession, data_dir: str) -> DataFr
     from contrail.streaming.upsert import read_model_table, upsert_query
     out, ckpt = scratch_path(spark, "model_table_live"), scratch_path(spark, "model_table_live_ckpt")
     weather = read_table(spark, data_dir, "weather")
-    _run(upsert_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", weather, out, ckpt))
+    run_to_end(upsert_query(spark, f"{data_dir.rstrip('/')}/flights.parquet", weather, out, ckpt))
     return read_model_table(spark, out)

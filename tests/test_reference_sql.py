@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from contrail.plans import extensions, queries, study
+from contrail.plans import causes, extensions, queries, study
 from contrail.plans.reference import available, reference_sql
 from contrail.streaming import jobs as streaming
 
@@ -23,7 +23,7 @@ JOBS = {
 def job(name):
     if name in JOBS:
         return JOBS[name]
-    for mod in (queries, study, extensions):
+    for mod in (queries, study, extensions, causes):
         if hasattr(mod, name):
             return getattr(mod, name)
     raise KeyError(name)
