@@ -15,6 +15,9 @@ BROADCAST_ROW_LIMIT = 2_000_000
 # Estimated bytes above which a side is shuffled instead of broadcast, whatever its row count.
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
+# Parquet row groups of scratch tables: each task that writes or reads one holds a row group in memory.
+ROW_GROUP_BYTES = 16 * 1024 * 1024
+
 # Bytes per value of the fixed-width types; strings and nested values use a nominal width.
 _FIXED_WIDTH = {T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
                 T.FloatType: 4, T.LongType: 8, T.DoubleType: 8, T.TimestampType: 8,
@@ -87,7 +90,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.mode("error").option("compression", "zstd").parquet(path)
+    df.write.mode("error").option("compression", "zstd").option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return spark.read.parquet(path)
 
 
