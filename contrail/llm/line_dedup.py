@@ -52,14 +52,14 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, t
                 rows.append((b"\n".join(kept).decode(), len(lines), len(lines) - len(kept)))
             yield pd.DataFrame(rows, columns=["text", "n_lines", "n_dropped"])
 
-    # Keys travel under names of their own, so that columns of ``docs`` can have any names.
-    lines = (docs.select(F.col(key).alias("_owner"), distinct_keys(F.col(text)).alias("_keys"))
-             .select("_owner", F.explode("_keys").alias("_line")))
-    common = lines.groupBy("_line").count().where(F.col("count") >= min_docs).select("_line")
+    # The other columns travel in a structure, so that their names can be any.
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names if c != text]).alias("row"), F.col(f"`{key}`").alias("owner"),
+                       F.col(f"`{text}`").alias("text"))
+    lines = rows.select("owner", distinct_keys("text").alias("keys")).select("owner", F.explode("keys").alias("line"))
+    common = lines.groupBy("line").count().where(F.col("count") >= min_docs).select("line")
     common = materialize(common, "common-lines")     # a table of its own, so that the join can split a hot line
-    lost = lines.join(broadcast_if_small(common, common.count()), "_line").groupBy("_owner").agg(F.collect_set("_line").alias("_lost"))
-    joined = docs.join(lost, docs[key].eqNullSafe(lost["_owner"]), "left")
-    result = joined.withColumn("_rest", keep_rest(F.col(text), F.col("_lost")))
-    return (result.withColumns({text: F.col("_rest.text"), "n_lines": F.col("_rest.n_lines"),
-                                "n_dropped": F.col("_rest.n_dropped")})
-            .drop("_rest", "_owner", "_lost"))
+    lost = (lines.join(broadcast_if_small(common, common.count()), "line").groupBy("owner").agg(F.collect_set("line").alias("lost"))
+            .withColumnRenamed("owner", "loser"))
+    rest = rows.join(lost, F.col("owner").eqNullSafe(F.col("loser")), "left").select("row", keep_rest("text", "lost").alias("rest"))
+    return rest.select(*[F.col("rest.text" if c == text else f"row.`{c}`").alias(c) for c in names], "rest.n_lines", "rest.n_dropped")

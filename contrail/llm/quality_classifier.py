@@ -105,21 +105,26 @@ def fit_trees(rows: np.ndarray, labels: np.ndarray) -> Trees:
     return model
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
+def train(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id",
           max_rows: int = MAX_TRAINING_ROWS) -> Trees:
-    """Fit trees to at most ``max_rows`` labelled documents, those with the lowest hashes of ``key``.
+    """Fit trees to the documents of at most ``max_rows`` labelled keys, those with the lowest hashes.
 
-    Rows without a label are left out; null texts count as empty.  Without any labelled row the model
-    scores every document 0.5.
+    The keys are chosen from ``labels`` alone, so that only chosen texts are looked at and none of them
+    moves: tasks turn them into a few numbers each.  Rows with a null label or key are left out; of documents
+    or labels that repeat a key one counts, and null texts count as empty.  Without any labelled document the
+    model scores every document 0.5.
     """
-    ship_library(labelled.sparkSession)
+    ship_library(docs.sparkSession)
 
     @F.pandas_udf("array<double>")
     def statistics(texts: pd.Series) -> pd.Series:
         return texts.map(text_statistics)
 
-    sample = labelled.where(F.col(label).isNotNull()).orderBy(F.xxhash64(key), key).limit(max_rows)
-    rows = sample.select(statistics(text).alias("x"), F.col(label).cast("double").alias("y")).toPandas()
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("y")).dropna()
+    chosen = known.groupBy("key").agg(F.min("y").alias("y")).orderBy(F.xxhash64("key"), "key").limit(max_rows)
+    sample = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key")     # max_rows short rows
+    rows = sample.select("key", "y", statistics("text").alias("x")).groupBy("key").agg(F.min("y").alias("y"), F.min("x").alias("x"))
+    rows = rows.orderBy("key").toPandas()
     if rows.empty:
         return fit_trees(np.zeros((2, len(STATISTICS))), np.array([0.0, 1.0]))
     return fit_trees(np.array(rows["x"].tolist()), rows["y"].to_numpy())

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_ROWS = 2000
+MIN_WORDS = 50            # shorter texts are rejected
 SYMBOLS = "#*$%&|<>"
 _SPACE = r" \t-\r"
 
@@ -65,7 +66,7 @@ def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     return out.withColumns({"n_words": F.col("_words.n_words"), "n_repeat_words": F.col("_words.n_repeat_words")}).drop("_words")
 
 
-def text_rules(text: Column) -> dict[str, Column]:
+def text_rules(text: Column, min_words: int = MIN_WORDS) -> dict[str, Column]:
     """Rules that read the text itself; true rejects.  Their thresholds leave ordinary prose a wide margin."""
     letters = F.length(F.regexp_replace(text, r"\P{L}+", ""))
     return {
@@ -75,7 +76,7 @@ def text_rules(text: Column) -> dict[str, Column]:
         "separators": F.size(F.split(text, r" [|•·] ")) * 15 > F.size(F.split(text, f"[{_SPACE}]+")) + 30,
         "repeated_lines": bound(F.filter(F.split(text, "\n"), lambda x: x.rlike(f"[^{_SPACE}]")),
                                 lambda x: (F.size(x) > 5) & (F.size(F.array_distinct(x)) * 2 < F.size(x))),
-        "repeated_words": bound(words_of(text), lambda w: (F.size(w) < 50) | (count_repeat_words(w) * 2 > F.size(w))),
+        "repeated_words": bound(words_of(text), lambda w: (F.size(w) < min_words) | (count_repeat_words(w) * 2 > F.size(w))),
     }
 
 
@@ -103,13 +104,13 @@ def cascade(rules: dict[str, Column], order: list[str]) -> Column:
     return verdict
 
 
-def apply_rules(docs: DataFrame, text: str = "text") -> DataFrame:
+def apply_rules(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with ``rejected_by``: the rule that rejects the document, or null if it passes them all.
 
-    Null and empty texts have no words and are rejected.  Repeated rows get the same verdict, though a
+    Texts with fewer than ``min_words`` words are rejected, null and empty ones too unless it is 0.  Repeated rows get the same verdict, though a
     document that breaks several rules may name another of them in the next run.  An empty table stays
     empty; an existing column named ``rejected_by`` is replaced.
     """
-    rules = text_rules(F.coalesce(F.col(text), F.lit("")))
+    rules = text_rules(F.coalesce(F.col(text), F.lit("")), min_words)
     order = order_rules(docs.select(text), rules)
     return docs.withColumn("rejected_by", cascade(rules, order))

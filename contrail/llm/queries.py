@@ -46,7 +46,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(pages, path)
     kind = pages.schema["page_id"].dataType
     return warc.read_archives(spark, path).select(
-        F.col("record_id").cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.when(F.col("record_id") != "", F.col("record_id")).cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         F.col("refers_to").cast(kind).alias("refers_to"))
 
 
@@ -67,14 +67,15 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _held_out(key: str) -> Column:
-    return F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1
+    """Whether a document is kept from training; one without a key isn't."""
+    return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of each document by trees learnt from two thirds of the labels."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     labels = read(spark, folder, "labels").where(~_held_out("doc_id")).select("doc_id", F.col("quality").alias("label"))
-    model = quality_classifier.train(docs.join(labels, "doc_id"))
+    model = quality_classifier.train(docs, labels)
     return quality_classifier.with_scores(docs, model).select(
         "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.session import broadcast_if_small, materialize
@@ -44,15 +44,15 @@ def build_directory(sizes: DataFrame, limit_bytes: int) -> list[tuple[int, DataF
         sums = over.groupBy("depth", "prefix").agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows"))
         fitting = sums.where((F.col("bytes") <= limit_bytes) | (F.col("rows") == 1))
         shards = (over.select("cell", "depth", "prefix").join(fitting, ["depth", "prefix"]).groupBy("cell")
-                  .agg(F.min(F.struct("depth", "prefix", "bytes", "rows", F.lit(1).cast("long").alias("pieces"))).alias("shard")))
+                  .agg(F.min(F.struct("depth", "prefix", "bytes", "rows", F.lit(None).cast("long").alias("fitting"))).alias("shard")))
         level = materialize(cells.join(shards, "cell", "left"), "shard-directory")
         levels.append((high, level.where("shard is not null").select("cell", "shard")))
         dense = level.where("shard is null")
         if dense.isEmpty():
             return levels
         if high == BITS:      # rows that agree in all 64 bits are interchangeable and are dealt out
-            pieces = F.ceil(2 * F.col("bytes") / limit_bytes)
-            shard = F.struct(F.lit(BITS).alias("depth"), F.col("cell").alias("prefix"), "bytes", "rows", pieces.alias("pieces"))
+            fitting = F.greatest(F.lit(1), F.floor(limit_bytes * F.col("rows") / F.col("bytes"))).cast("long")
+            shard = F.struct(F.lit(BITS).alias("depth"), F.col("cell").alias("prefix"), "bytes", "rows", fitting.alias("fitting"))
             return [*levels, (BITS, dense.select("cell", shard.alias("shard")))]
         rows = (sizes.withColumn("cell", _leading(F.col("_bits"), high))
                 .join(broadcast_if_small(dense.select("cell"), dense.count()), "cell", "left_semi"))
@@ -67,14 +67,16 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id", text:
     row, so rows with one key stay together unless they are too many for one shard.
 
     A null text has 0 bytes and null keys count as one key.  Exact copies of a row that are together over
-    the limit are dealt out evenly over twice as many shards as they need, told apart by a suffix; their
-    ``shard_bytes`` and ``shard_rows`` are those of all the copies.  An empty table stays empty; existing
-    columns with the added names are replaced.
+    the limit are dealt out over several shards, told apart by a suffix.  An empty table stays empty;
+    existing columns with the added names are replaced.
     """
-    content = F.xxhash64(F.lit(1), F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])), F.col(text))
-    bits = F.shiftleft(F.xxhash64(F.col(key)), 32).bitwiseOR(F.shiftrightunsigned(content, 32))
-    rows = docs.withColumn("_bits", bits)
-    sizes = materialize(rows.select("_bits", F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("_bytes")), "shard-sizes")
+    content = F.xxhash64(F.lit(1), F.to_json(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text])), F.col(f"`{text}`"))
+    bits = F.shiftleft(F.xxhash64(F.col(f"`{key}`")), 32).bitwiseOR(F.shiftrightunsigned(content, 32))
+    # The row travels in a structure, so that its columns can have any names.
+    kept = [c for c in docs.columns if c not in ("shard", "shard_bytes", "shard_rows")]
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), bits.alias("_bits"),
+                       F.coalesce(F.octet_length(F.col(f"`{text}`")), F.lit(0)).cast("long").alias("_bytes"))
+    sizes = materialize(rows.select("_bits", "_bytes"), "shard-sizes")
     found = F.lit(None)
     levels = build_directory(sizes, limit_bytes)
     for i, (length, level) in enumerate(levels):
@@ -82,10 +84,17 @@ def assign_shards(docs: DataFrame, limit_bytes: int, key: str = "doc_id", text:
         rows = rows.withColumn(f"_cell{i}", _leading(F.col("_bits"), length))
         rows = rows.join(broadcast_if_small(own, level.count()), f"_cell{i}", "left")
         found = F.coalesce(found, F.col(f"_shard{i}"))
+    rows = rows.select("row", "_bits", "_bytes", found.alias("_shard"))
     address = F.expr("right(lpad(bin(_shard.prefix), 64, '0'), _shard.depth)")
-    piece = F.concat(F.lit("-"), F.pmod(F.monotonically_increasing_id(), F.col("_shard.pieces")).cast("string"))
-    return (rows.withColumn("_shard", found)
-            .withColumns({"shard": F.concat(address, F.when(F.col("_shard.pieces") > 1, piece).otherwise("")),
-                          "shard_bytes": F.col("_shard.bytes"), "shard_rows": F.col("_shard.rows")})
-            .select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "shard_bytes", "shard_rows")],
-                    "shard", "shard_bytes", "shard_rows"))
+    whole = rows.where("_shard.fitting is null").select("row.*", address.alias("shard"), F.col("_shard.bytes").alias("shard_bytes"),
+                                                        F.col("_shard.rows").alias("shard_rows"))
+    if not levels[-1][1].where("shard.fitting is not null").limit(1).count():
+        return whole
+    # Copies are numbered within each task's rows and cut into runs that fit, so no shard depends on another task.
+    copies = rows.where("_shard.fitting is not null").withColumn("_task", F.spark_partition_id())
+    number = F.row_number().over(Window.partitionBy("_bits", "_task").orderBy("_bytes"))
+    run = F.floor((number - 1) / F.col("_shard.fitting"))
+    copies = copies.withColumn("shard", F.concat_ws("-", address, F.col("_task"), run))
+    together = Window.partitionBy("shard")
+    dealt = copies.select("row.*", "shard", F.sum("_bytes").over(together).alias("shard_bytes"), F.count("*").over(together).alias("shard_rows"))
+    return whole.unionByName(dealt)

@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from contrail.llm import (bpe_codec, components, decontamination, line_dedup, ngram_join, quality_classifier,
-                          quality_rules, sharding, substring_dedup, token_counts, warc)
+                          quality_rules, queries, sharding, substring_dedup, token_counts, warc)
 from contrail.llm.queries import vocabulary
 
 RNG = np.random.default_rng(3)
@@ -153,7 +153,9 @@ def test_quality_classifier_learns(spark):
     # Made-up debris: the same words with symbols after them.
     rows = [(i, prose(60, 900 + i) if i % 2 else prose(60, 900 + i).replace(" ", "%%% "), i % 2) for i in range(200)]
     frame = spark.createDataFrame(rows + [(None, None, None)], "doc_id long, text string, label int")
-    model = quality_classifier.train(frame.where("doc_id < 100 or doc_id is null"))
+    texts, labels = frame.select("doc_id", "text"), frame.where("doc_id < 100 or doc_id is null").select("doc_id", "label")
+    model = quality_classifier.train(texts.unionByName(texts), labels.unionByName(labels))        # repeated rows count once
+    assert (quality_classifier.train(texts, labels).leaf == model.leaf).all()
     scored = quality_classifier.with_scores(frame, model).where("doc_id >= 100").collect()
     assert np.mean([(r["score"] >= 0.5) == r["label"] for r in scored]) > 0.95
     assert quality_classifier.with_scores(frame.limit(0), model).count() == 0
@@ -226,6 +228,22 @@ def test_shards_stay_within_their_limit(docs, empty, limit):
     assert sharding.assign_shards(empty, limit).count() == 0
 
 
+def test_copies_of_a_large_row_get_shards_of_their_own(spark):
+    row = (1, "x" * 40, "a name taken by nobody else")
+    frame = spark.createDataFrame([row] * 3, "doc_id long, text string, _bits string").repartition(3)
+    got = sharding.assign_shards(frame, 64).collect()
+    assert len({r["shard"] for r in got}) == 3 and {(r["shard_bytes"], r["shard_rows"]) for r in got} == {(40, 1)}
+    many = spark.createDataFrame([row] * 50, frame.schema).repartition(4)
+    assert all(r["count"] <= 2 for r in sharding.assign_shards(many, 100).groupBy("shard").count().collect())
+
+
+def test_columns_with_any_names_survive(spark):
+    frame = spark.createDataFrame([(i, "same line\nown " + str(i), "a", "b", "c") for i in range(12)],
+                                  "doc_id long, text string, _lost string, owner string, line string")
+    got = line_dedup.drop_common_lines(frame).collect()
+    assert {(r["text"], r["_lost"], r["owner"], r["line"], r["n_dropped"]) for r in got} == {(f"own {i}", "a", "b", "c", 1) for i in range(12)}
+
+
 def test_near_duplicates_equal_all_pairs(spark, empty):
     texts = list(TEXTS)
     for i in range(120):      # families of copies whose members may be linked only through others
@@ -294,6 +312,23 @@ def test_components(spark):
     assert got == {i: 1 for i in range(2, 31)} | {41: 40, 50: 40}
 
 
+def test_pipeline_keeps_one_row_of_each_group(spark):
+    text, clean = prose(100, 910), prose(100, 911)
+    rows = [(1, text)] * 2 + [(None, text + " more")] * 2 + [(None, clean)] * 3 + [(2, None), (2, None), (3, "short"), (3, prose(80, 912))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, text), (None, clean), (2, None), (2, None), *rows[-2:]], key=str)
+
+
+def test_archive_of_pages_without_an_id(spark, tmp_path):
+    pages = spark.createDataFrame([(None, "u", "x" * 2000), (4, "u", "x" * 2000), (None, None, None)], "page_id long, url string, html string")
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    got = queries.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got), key=str) == sorted(
+        [(4, 2000, "response", None), (None, 2000, "revisit", 4), (None, 0, "response", None)], key=str)
+
+
 def test_pipeline_keeps_clean_documents(spark, data_root):
     out = corpus_pipeline.run(spark, os.path.join(data_root, "sf0.001"))
     assert {"doc_id", "text", "lang", "source", "n_chars", "n_tokens", "ids", "decoded"} == set(out.columns)
