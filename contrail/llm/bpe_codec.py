@@ -1,7 +1,7 @@
 """Encode and decode whole corpora with a word-level BPE vocabulary, reusing work on repeated text.
 
 Texts are cut where a rolling hash of the last characters says so, which puts the cuts of copied
-passages at the same places in every document.  Each distinct chunk is encoded once in a worker.  A cut
+passages at the same places in every document.  Each distinct chunk is encoded once in a task.  A cut
 may split a word, so a chunk keeps only its inner words encoded; across a join, the text between the
 nearest white space on both sides is encoded anew.  There the encodings agree exactly, since the
 vocabulary drops white space and never joins what stands on either side of it.
@@ -27,7 +27,7 @@ from contrail.session import ship_library
 
 WINDOW = 8                # characters that decide about a cut
 CUT_MASK = 0x1FF          # a cut every 512 characters on average
-CACHED_WORDS = 250_000    # bounds of the worker's caches
+CACHED_WORDS = 100_000    # bounds of the worker's caches
 CACHED_CHARS = 4_000_000
 ROWS = 200                # documents encoded before they are handed on
 
@@ -66,6 +66,13 @@ class Codec:
         self.chunks: dict[str, tuple[str, Encoded, str] | None] = {}
         self.cached = 0
 
+    def rest(self) -> None:
+        """Give back what an idle worker would hold: its caches, and memory that Arrow keeps for later batches."""
+        self.words.clear()
+        self.chunks.clear()
+        self.cached = 0
+        pa.default_memory_pool().release_unused()
+
     def _encode_new(self, word: str) -> Encoded:
         if PLAIN.fullmatch(word):      # nothing to normalise and no special string: merge its parts directly
             parts = PLAIN_PARTS.findall(word.lower())
@@ -156,6 +163,7 @@ def encode_decode(docs: DataFrame, vocabulary: str, text: str = "text", digests:
                     rows = [(n, np.array(i.split(), np.int32), d) for n, i, d in rows]
                 new = [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *new], [*part.schema.names, *names])
+        own.rest()
 
     schema = StructType([*kept.schema.fields, StructField(names[0], LongType()),
                          StructField(names[1], StringType() if digests else ArrayType(IntegerType())), StructField(names[2], StringType())])
