@@ -169,13 +169,10 @@ def labelled_summaries(df: DataFrame, dims: Mapping[str, Mapping[int, str]],
     g = df.groupingSets([[F.col(d)] for d in names], *names).agg(
         F.count(F.lit(1)).alias("n"), F.avg(y).alias("mean_delay"),
         *[F.grouping(d).alias(f"__g_{d}") for d in names])
-    parts = None
-    for d in names:
-        sel = (g.filter(F.col(f"__g_{d}") == 0)
-               .select(F.lit(d).alias("dimension"), F.col(d).cast("int").alias("code"),
-                       label_codes(F.col(d).cast("int"), dims[d]).alias("label"), "n", "mean_delay"))
-        parts = sel if parts is None else parts.unionByName(sel)
-    return parts
+    # Each row of the result belongs to the one dimension that it is grouped by.
+    own = lambda value: F.coalesce(*[F.when(F.col(f"__g_{d}") == 0, value(d)) for d in names])
+    return g.select(own(F.lit).alias("dimension"), own(lambda d: F.col(d).cast("int")).alias("code"),
+                    own(lambda d: label_codes(F.col(d).cast("int"), dims[d])).alias("label"), "n", "mean_delay")
 
 
 def shares_by(df: DataFrame, by: Sequence[str], y: str = "arr_delay") -> DataFrame:

@@ -1,11 +1,10 @@
 """Result writers.
 
-Every write goes to a new version folder inside its target (``_v-<time>-<id>``,
-hidden from plain folder reads by its leading underscore) and never removes
-what is already there.  A version counts once Spark has committed it (its
-``_SUCCESS`` marker); readers take the newest committed version, so a rerun
-replaces earlier results and a stopped run's unfinished folder is ignored:
-no partial and no doubled output.
+A result written to a new folder lies there as plain Parquet or CSV files that any tool can open.  Nothing
+is ever removed: a later write to the same folder goes to a version folder inside it (``_v-<time>-<id>``,
+hidden from plain folder reads by its leading underscore).  A result counts once Spark has committed it (its
+``_SUCCESS`` marker); :func:`read_latest` takes the newest committed one, so a rerun replaces earlier results
+and a stopped run's unfinished files are ignored.  Give each run a new folder if other tools read it.
 """
 
 from __future__ import annotations
@@ -34,8 +33,14 @@ def new_version(path: str) -> str:
     return f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
 
+def result_folder(spark: SparkSession, path: str) -> str:
+    """Where to write a result for ``path``: there if it is new, else a version folder inside it."""
+    fs, root = hadoop_path(spark, path)
+    return new_version(path) if fs.exists(root) else path
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest version folder inside ``path`` whose write was committed, if any."""
+    """The folder of the newest committed result for ``path``, if any: a version inside it, or itself."""
     fs, root = hadoop_path(spark, path)
     if not fs.exists(root):
         return None
@@ -45,7 +50,7 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
         folder = f"{path.rstrip('/')}/{name}"
         if fs.exists(hadoop_path(spark, f"{folder}/_SUCCESS")[1]):
             return folder
-    return None
+    return path if fs.exists(hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")[1]) else None
 
 
 def committed_folder(spark: SparkSession, path: str) -> str:
@@ -78,8 +83,8 @@ def rebalanced(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` as a new Parquet version under ``path`` and return that version read back."""
-    folder = new_version(path)
+    """Write ``df`` as the newest Parquet result for ``path`` and return it read back."""
+    folder = result_folder(df.sparkSession, path)
     if partition_by:
         w = rebalanced(df, partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     else:
@@ -89,13 +94,13 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 
 
 def export_csv(df: DataFrame, path: str, columns: Sequence[str]) -> str:
-    """Write the chosen columns as a new CSV version (one header line per file) under ``path``.
+    """Write the chosen columns as the newest CSV result for ``path`` (one header line per file).
 
     Values keep their outer spaces, quotes are doubled, an empty string is written as two quotes and a
     null as nothing.
-    Returns the version folder written.
+    Returns the folder written.
     """
-    folder = new_version(path)
+    folder = result_folder(df.sparkSession, path)
     (df.select(*columns).write.mode("errorifexists")
      .option("header", True).option("escape", '"').option("timestampNTZFormat", TIMESTAMP_FORMAT)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)

@@ -20,8 +20,9 @@ def test_run_twice_into_one_folder(spark, data_root):
     n = mt.count()
     assert first["build_model_table"] == n == read_latest(spark, f"{out}/build_model_table").count()
     assert spark.read.option("header", True).csv(committed_folder(spark, f"{out}/export_model_csv")).count() == n
-    # Both runs' versions are still there; readers see only the newest.
-    assert len([d for d in os.listdir(f"{out}/build_model_table") if d.startswith(VERSION_PREFIX)]) == 2
+    # Both runs' results are still there: the first as plain files, the second as a version.
+    assert spark.read.parquet(f"{out}/build_model_table").count() == spark.read.option("header", True).csv(f"{out}/export_model_csv").count() == n
+    assert len([d for d in os.listdir(f"{out}/build_model_table") if d.startswith(VERSION_PREFIX)]) == 1
     assert first["write_descriptive_results"] == 8
     assert first["delay_by_hour"] == 24 and first["condition_peak_pivot"] == 4
     fits = study_for(spark, folder).fits
