@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contrail.sources.schemas import SCHEMAS
+from contrail.sources.sinks import hadoop_path
+
+FEW_FILES = 100
 
 
 class SchemaMismatch(ValueError):
@@ -58,10 +61,20 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def table_stamp(spark: SparkSession, paths: Sequence[str]) -> tuple:
-    """A value that changes when any file of the tables is added, removed or replaced.
+    """The number of files and a mark that changes when any of them is added, removed or replaced.
 
-    Spark lists the files, so tables can lie in any store; their contents aren't read.
+    A few files are looked up directly, which takes no time; Spark lists tables of many files.  Their
+    contents aren't read.
     """
+    stores = [hadoop_path(spark, path) for path in paths]
+    if all(fs.exists(p) for fs, p in stores) and sum(fs.getContentSummary(p).getFileCount() for fs, p in stores) <= FEW_FILES:
+        found = []
+        for fs, p in stores:
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                file = files.next()
+                found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return len(found), tuple(sorted(found))
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
     mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
     return tuple(files.agg(F.count(F.lit(1)), F.sum("length"), F.sum(mark)).first())
