@@ -6,13 +6,17 @@ the nodes of the Cartesian tree over its hashes that are wide enough for a passa
 similar passage have windows of equal signature for most hash functions.
 
 Documents meet at the first document of each signature, which needs no pairs among the many that share a
-common passage.  Pairs that meet for enough hash functions are verified on the texts.
+common passage.  Pairs whose windows agree for enough hash functions within one passage are verified on the texts.
+
+A first document may hold only the core of what two others share, such as a notice inside a longer passage.
+So what a document was found to share is set aside, and the windows around it are formed again from the
+words beside it, until no two documents meet any more.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -23,23 +27,36 @@ from contrail.llm.words import hash_words, in_parts, mix, shingles, split_words
 from contrail.session import broadcast_if_small, materialize, ship_library
 
 WORDS = 5             # words of a shingle
-HASHES = 4            # hash functions
-AGREEING = 2          # of which so many must agree before a pair is verified
+HASHES = 5            # hash functions, of which two must agree before a pair is verified
+ASIDE = np.uint64(1 << 63)        # higher than the hash of any shingle that is not set aside
 WINDOW_COLUMNS = "id {0}, hash int, signature long, at int"
 
 
-def compact_windows(values: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-    """(low, at, high) for each position that has the lowest value of some range of ``width``.
+def compact_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """Rows (low, at, high), one for each position that has the lowest value of some range of ``width``.
 
-    ``values[at]`` is the lowest of ``values[low:high]``; ties go to the first position.
+    ``values[at]`` is the lowest of ``values[low:high]``; ties go to the first position.  These are the nodes
+    of the Cartesian tree that span ``width`` or more.  All nodes above such a node are among them too, so
+    the tree is built from them alone.
     """
-    waiting = [(0, len(values))]
-    while waiting:
-        low, high = waiting.pop()
-        if high - low >= width:
-            at = low + int(values[low:high].argmin())
-            yield low, at, high
-            waiting += [(low, at), (at + 1, high)]
+    if len(values) < width:
+        return np.empty((0, 3), np.int64)
+    at, lowest, size = np.arange(len(values)), values, 1
+    while size < width:          # the lowest position of each range, from those of two ranges that cover it
+        step = min(size, width - size)
+        later = lowest[step:] < lowest[:-step]
+        at, lowest, size = np.where(later, at[step:], at[:-step]), np.where(later, lowest[step:], lowest[:-step]), size + step
+    first = np.concatenate(([True], at[1:] != at[:-1]))
+    at, lowest = at[first], lowest[first].tolist()
+    lows, highs, open_nodes = [0] * len(at), [len(values)] * len(at), []
+    places = at.tolist()
+    for i, value in enumerate(lowest):
+        while open_nodes and lowest[open_nodes[-1]] > value:
+            highs[open_nodes.pop()] = places[i]
+        if open_nodes:
+            lows[i] = places[open_nodes[-1]] + 1
+        open_nodes.append(i)
+    return np.column_stack([lows, at, highs])
 
 
 def word_shingles(text: str | None) -> np.ndarray:
@@ -93,16 +110,18 @@ def _similar_parts(runs: np.ndarray, percent: int) -> Iterator[tuple[int, int, i
 
 
 def matching_passages(left: np.ndarray, right: np.ndarray, anchors: list[tuple[int, list[int]]], width: int,
-                      percent: int) -> list[tuple[int, int, int, int]]:
+                      percent: int) -> tuple[list[tuple[int, int, int, int]], list[tuple[int, int]]]:
     """(start in left, start in right, shingles, similarity in percent) of each passage that both texts hold.
 
+    Also returns (start, end) in left of everything found equal, in passages or too short for one.
+
     ``anchors`` are positions in left, each with all positions in right that hold the same.  From each, equal runs are followed both ways
     over gaps; longer gaps than those followed only part passages that are long enough by themselves.  Of
     the shingles of a passage and its counterpart, ``percent`` must agree in order.  A passage with edits at
     its ends is as wide as ``width`` with them.
     """
     gap = 2 * (width - 1) * (100 - percent) // percent
-    covered, followed, found = np.zeros(len(left), bool), {}, []
+    covered, followed, found, equal = np.zeros(len(left), bool), {}, [], []
     for l, r in ((l, r) for l, places in sorted(anchors) if not covered[l] for r in places):
         if covered[l] or followed.get(r - l, 0) > l:
             continue
@@ -110,6 +129,7 @@ def matching_passages(left: np.ndarray, right: np.ndarray, anchors: list[tuple[i
         runs = back[::-1] + [(l + i, r + j, n) for i, j, n in _equal_runs(left[l:], right[r:], gap)]
         for i, j, n in runs:
             followed[j - i] = max(followed.get(j - i, 0), i + n)
+            equal.append((i, i + n))
         for a, b, c, d, both in _similar_parts(np.array(runs), percent):
             missing = max(0, width - (b - a))
             ahead = min(missing, a, c)
@@ -121,28 +141,66 @@ def matching_passages(left: np.ndarray, right: np.ndarray, anchors: list[tuple[i
             if share >= percent:
                 covered[a:b] = True
                 found.append((a, c, b - a, share))
-    return found
+                equal.append((a, b))
+    return found, equal
+
+
+def _marked(size: int, starts: list[int], ends: list[int]) -> np.ndarray:
+    """Which of ``size`` positions lie in one of the ranges."""
+    edges = np.zeros(size + 1, np.int64)
+    np.add.at(edges, np.minimum(starts, size), 1)
+    np.add.at(edges, np.minimum(ends, size), -1)
+    return edges[:-1].cumsum() > 0
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
+    """The compact windows of each text: all, or those that change when the ranges in ``aside`` are set aside."""
     kind = docs.schema["id"].dataType.simpleString()
+    again = "aside" in docs.columns
+    ranges = [F.col("aside.start").alias("starts"), F.col("aside.end").alias("ends")] if again else []
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in in_parts(batches):
-            owners, counts, rows = batch["id"].to_numpy(), [], []
-            for text in batch["text"]:
-                hashes, before = word_shingles(text), len(rows)
+            counts, parts = [], [np.empty((0, 3), np.int64)]
+            for row in batch.itertuples():
+                hashes, count = word_shingles(row.text), 0
                 if len(hashes) >= width:
+                    aside = _marked(len(hashes), row.starts, row.ends) if again else np.zeros(len(hashes), bool)
+                    before = np.concatenate(([0], aside.cumsum()))
                     for i in range(HASHES):
-                        values = mix(hashes + np.uint64(i * 0x9E3779B97F4A7C15 % 2 ** 64))
-                        rows += [(i, values[at], at) for _, at, _ in compact_windows(values, width)]
-                counts.append(len(rows) - before)
-            found = pd.DataFrame(rows, columns=["hash", "signature", "at"])
-            found["signature"] = found["signature"].to_numpy(np.uint64).view(np.int64)
-            found.insert(0, "id", np.repeat(owners, counts))
+                        values = mix(hashes + np.uint64(i * 0x9E3779B97F4A7C15 % 2 ** 64)) >> np.uint64(1)
+                        low, at, high = compact_windows(values | aside * ASIDE, width).T
+                        keep = np.ones(len(at), bool)
+                        # In repetitive text, one window is enough for each stretch with the same lowest shingle.
+                        keep[1:] = (values[at[1:]] != values[at[:-1]]) | (at[1:] // width != at[:-1] // width)
+                        if again:
+                            near = before[np.minimum(high, at + width)] > before[np.maximum(low, at - width + 1)]
+                            keep &= ~aside[at] & near
+                        at = at[keep]
+                        parts.append(np.column_stack([np.full(len(at), i), values[at].view(np.int64), at]))
+                        count += len(at)
+                counts.append(count)
+            found = pd.DataFrame(np.concatenate(parts), columns=["hash", "signature", "at"])
+            found.insert(0, "id", np.repeat(batch["id"].to_numpy(), counts))
             yield found
 
-    return docs.mapInPandas(cut, WINDOW_COLUMNS.format(kind))
+    return docs.select("id", "text", *ranges).mapInPandas(cut, WINDOW_COLUMNS.format(kind))
+
+
+def _meetings(windows: DataFrame, width: int) -> DataFrame:
+    """Each document with the first documents of its signatures, and the positions where they meet.
+
+    Two windows of different hash functions must lie within one passage of ``width``.
+    """
+    heads = windows.groupBy("signature").agg(F.min(F.struct("id", "at")).alias("head"), F.max("id").alias("last")).where("head.id != last")
+    heads = materialize(heads.select("signature", "head"), "signatures")     # its own table: the join can split a hot one
+    met = windows.join(heads, "signature").where(F.col("id") != F.col("head.id"))
+    pairs = met.groupBy("id", F.col("head.id").alias("other")).agg(
+        F.array_sort(F.collect_set(F.struct("at", "hash", F.col("head.at").alias("there")))).alias("anchors"))
+    size = F.size("anchors")
+    close = F.zip_with(F.slice("anchors", 1, size - 1), F.slice("anchors", 2, size),
+                       lambda a, b: (a["hash"] != b["hash"]) & (b["at"] - a["at"] < width))
+    return materialize(pairs.where(size > 1).where(F.exists(close, lambda both: F.coalesce(both, F.lit(False)))), "passage-pairs")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, key: str = "doc_id",
@@ -151,7 +209,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
 
     Returns key, ``start`` and ``n_words`` (the passage, in words), ``other`` and ``other_start`` (where it
     also stands) and ``similarity`` (percent of shared five-word shingles).  Each document is held against
-    the first document that shares a signature with it, so a passage of n documents gives about n rows.
+    the first document that shares a signature with it, so a passage of n documents gives about n rows,
+    and a few more where some of them share a longer one.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case.  Null, empty and short texts
     have no passages.  Rows with one key count as one document; rows with a null key can't be named in the
@@ -160,24 +219,30 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
     ship_library(docs.sparkSession)
     width = min_words - WORDS + 1
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
-    windows = _windows(texts, width)
-    heads = windows.groupBy("signature").agg(F.min(F.struct("id", "at")).alias("head"), F.max("id").alias("last")).where("head.id != last")
-    heads = materialize(heads.select("signature", "head"), "signatures")     # its own table: the join can split a hot one
-    met = windows.join(heads, "signature").where(F.col("id") != F.col("head.id"))
-    pairs = (met.groupBy("id", F.col("head.id").alias("other"))
-             .agg(F.collect_set("hash").alias("hashes"), F.collect_set(F.struct("at", F.col("head.at").alias("there"))).alias("anchors"))
-             .where(F.size("hashes") >= AGREEING).drop("hashes"))
-    pairs = materialize(pairs, "passage-pairs")
+    pairs = _meetings(_windows(texts, width), width)
     needed = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
     bodies = materialize(texts.join(broadcast_if_small(needed, needed.count()), "id", "left_semi"), "passage-texts")
-
-    @F.pandas_udf("array<struct<start long, other_start long, size long, similarity long>>")
-    def verify(left: pd.Series, right: pd.Series, anchors: pd.Series) -> pd.Series:
-        hashed = lru_cache(maxsize=64)(word_shingles)
-        return pd.Series([[dict(zip(("start", "other_start", "size", "similarity"), found)) for found in matching_passages(
-            hashed(a), hashed(b), [(x["at"], [x["there"]]) for x in at], width, percent)] for a, b, at in zip(left, right, anchors)], dtype=object)
-
     there = bodies.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
-    found = pairs.join(bodies, "id").join(there, "other").select("id", "other", F.explode(verify("text", "other_text", "anchors")).alias("p"))
+
+    @F.pandas_udf("struct<passages: array<struct<start long, other_start long, size long, similarity long>>, equal: array<struct<start int, end int>>>")
+    def compare(left: pd.Series, right: pd.Series, anchors: pd.Series) -> pd.DataFrame:
+        hashed, rows = lru_cache(maxsize=64)(word_shingles), []
+        for a, b, at in zip(left, right, anchors):
+            found, equal = matching_passages(hashed(a), hashed(b), [(x["at"], [x["there"]]) for x in at], width, percent)
+            equal += [(x["at"], x["at"] + 1) for x in at]       # so that no two documents meet twice at one place
+            rows.append(([dict(zip(("start", "other_start", "size", "similarity"), f)) for f in found],
+                         [{"start": start, "end": end} for start, end in set(equal)]))
+        return pd.DataFrame(rows, columns=["passages", "equal"])
+
+    compared = []
+    while not pairs.isEmpty():
+        both = pairs.join(bodies, "id").join(there, "other")
+        compared.append(materialize(both.select("id", "other", compare("text", "other_text", "anchors").alias("c")).select("id", "other", "c.*"), "passages"))
+        equal = reduce(DataFrame.unionByName, compared).join(compared[-1].select("id").distinct(), "id", "left_semi")
+        aside = equal.select("id", F.explode("equal").alias("range")).groupBy("id").agg(F.collect_set("range").alias("aside"))
+        pairs = _meetings(_windows(bodies.join(aside, "id"), width), width)
+    if not compared:
+        compared = [pairs.select("id", "other", F.array().cast("array<struct<start long, other_start long, size long, similarity long>>").alias("passages"))]
+    found = reduce(DataFrame.unionByName, compared).select("id", "other", F.explode("passages").alias("p"))
     return found.select(F.col("id").alias(key), "p.start", (F.col("p.size") + WORDS - 1).alias("n_words"), "other",
                         "p.other_start", "p.similarity").distinct()

@@ -177,7 +177,7 @@ def test_passages_apart_swapped_and_edited():
     def found(left, right):
         x, y = substring_dedup.word_shingles(left), substring_dedup.word_shingles(right)
         anchors = [(i, np.flatnonzero(y == v).tolist()) for i, v in enumerate(x) if v in y]
-        return sorted(substring_dedup.matching_passages(x, y, anchors, 46, 80))
+        return sorted(substring_dedup.matching_passages(x, y, anchors, 46, 80)[0])
 
     assert found(f"{a} {b}", f"{a} {between} {b}") == [(0, 0, 56, 100), (60, 120, 56, 100)]
     assert found(f"{a} {b}", f"{b} {a}") == [(0, 60, 56, 100), (60, 0, 56, 100)]
@@ -187,9 +187,31 @@ def test_passages_apart_swapped_and_edited():
             assert found(" ".join([between, *passage, a]), " ".join([b, *passage[:at], *edit, *passage[at + 1:], prose(60, 605)]))
 
 
+def test_passages_around_a_notice_of_an_earlier_document(spark):
+    """Two documents share 60 words; the middle 40 (or 30) of them also stand in the first document of all."""
+    rows, pairs = [], set()
+    for i in range(300):
+        notice = prose(40 if i % 2 else 30, 10_000 + i)
+        passage = f"{prose((60 - len(notice.split())) // 2, 20_000 + i)} {notice} {prose((60 - len(notice.split())) // 2, 30_000 + i)}"
+        rows += [(i, f"{prose(60, 40_000 + i)} {notice} {prose(60, 50_000 + i)}"),
+                 (1000 + i, f"{prose(70, 60_000 + i)} {passage} {prose(40, 70_000 + i)}"),
+                 (2000 + i, f"{prose(30, 80_000 + i)} {passage} {prose(90, 90_000 + i)}")]
+        pairs.add((2000 + i, 1000 + i))
+    found = substring_dedup.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {(r["doc_id"], r["other"]) for r in found}
+    assert got <= pairs and len(got) >= 0.99 * len(pairs)
+    assert {r["n_words"] for r in found} == {60}
+
+
+def test_repetitive_texts_have_few_windows(spark):
+    long = "same " * 300_000
+    found = substring_dedup.repeated_passages(spark.createDataFrame([(1, long), (2, long), (3, "same " * 60)], "doc_id long, text string"))
+    assert {(r["doc_id"], r["other"]) for r in found.collect()} >= {(2, 1), (3, 1)}
+
+
 def test_compact_windows_cover_every_range():
     values = RNG.integers(0, 40, 60)
-    found = {(low, at, high) for low, at, high in substring_dedup.compact_windows(values, 7)}
+    found = {(low, at, high) for low, at, high in substring_dedup.compact_windows(values, 7).tolist()}
     for a in range(60):
         for b in range(a + 7, 61):
             assert [x for x in found if x[0] <= a <= x[1] < b <= x[2]] and values[a:b].min() in {values[x[1]] for x in found if x[0] <= a <= x[1] < b <= x[2]}
