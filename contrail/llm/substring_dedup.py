@@ -1,7 +1,7 @@
 """Find passages that documents share, exactly or nearly, with compact windows of min-hashes.
 
 All passages around a word shingle in which it has the lowest hash share that hash as their signature, so
-one window (lowest position, shingle, highest position) stands for all of them.  The windows of a text are
+one compact window stands for all of them.  The windows of a text are
 the nodes of the Cartesian tree over its hashes that are wide enough for a passage.  Two documents with a
 similar passage have windows of equal signature for most hash functions.
 
@@ -32,31 +32,28 @@ ASIDE = np.uint64(1 << 63)        # higher than the hash of any shingle that is
 WINDOW_COLUMNS = "id {0}, hash int, signature long, at int"
 
 
-def compact_windows(values: np.ndarray, width: int) -> np.ndarray:
-    """Rows (low, at, high), one for each position that has the lowest value of some range of ``width``.
+def _lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest of each ``width`` neighbours in every row, from running minima of blocks of that width."""
+    rows, size = values.shape
+    blocks = np.full((rows, -(-size // width), width), np.iinfo(values.dtype).max, values.dtype)
+    blocks.reshape(rows, -1)[:, :size] = values
+    ahead = np.minimum.accumulate(blocks, 2).reshape(rows, -1)
+    behind = np.minimum.accumulate(blocks[:, :, ::-1], 2)[:, :, ::-1].reshape(rows, -1)
+    return np.minimum(behind[:, :size - width + 1], ahead[:, width - 1:size])
 
-    ``values[at]`` is the lowest of ``values[low:high]``; ties go to the first position.  These are the nodes
-    of the Cartesian tree that span ``width`` or more.  All nodes above such a node are among them too, so
-    the tree is built from them alone.
+
+def wide_nodes(values: np.ndarray, width: int) -> np.ndarray:
+    """For each row, which positions have the lowest value of some ``width`` neighbours, ties included.
+
+    These are the nodes of the row's Cartesian tree that span ``width`` or more, one for each compact window.
+    A position is one of them if its value is the highest of the minima around it.
     """
-    if len(values) < width:
-        return np.empty((0, 3), np.int64)
-    at, lowest, size = np.arange(len(values)), values, 1
-    while size < width:          # the lowest position of each range, from those of two ranges that cover it
-        step = min(size, width - size)
-        later = lowest[step:] < lowest[:-step]
-        at, lowest, size = np.where(later, at[step:], at[:-step]), np.where(later, lowest[step:], lowest[:-step]), size + step
-    first = np.concatenate(([True], at[1:] != at[:-1]))
-    at, lowest = at[first], lowest[first].tolist()
-    lows, highs, open_nodes = [0] * len(at), [len(values)] * len(at), []
-    places = at.tolist()
-    for i, value in enumerate(lowest):
-        while open_nodes and lowest[open_nodes[-1]] > value:
-            highs[open_nodes.pop()] = places[i]
-        if open_nodes:
-            lows[i] = places[open_nodes[-1]] + 1
-        open_nodes.append(i)
-    return np.column_stack([lows, at, highs])
+    rows, size = values.shape
+    if size < width:
+        return np.zeros(values.shape, bool)
+    around = np.full((rows, size + width - 1), np.iinfo(values.dtype).max, values.dtype)
+    around[:, width - 1:size] = ~_lowest(values, width)
+    return _lowest(around, width) == ~values
 
 
 def word_shingles(text: str | None) -> np.ndarray:
@@ -160,27 +157,29 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
     ranges = [F.col("aside.start").alias("starts"), F.col("aside.end").alias("ends")] if again else []
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seeds = np.array([[i * 0x9E3779B97F4A7C15 % 2 ** 64] for i in range(HASHES)], np.uint64)
         for batch in in_parts(batches):
-            counts, parts = [], [np.empty((0, 3), np.int64)]
+            counts, parts = [], [np.empty((3, 0), np.int64)]
             for row in batch.itertuples():
-                hashes, count = word_shingles(row.text), 0
-                if len(hashes) >= width:
-                    aside = _marked(len(hashes), row.starts, row.ends) if again else np.zeros(len(hashes), bool)
+                hashes = word_shingles(row.text)
+                if len(hashes) < width:
+                    counts.append(0)
+                    continue
+                values = mix(hashes + seeds) >> np.uint64(1)
+                if again:
+                    aside = _marked(len(hashes), row.starts, row.ends)
                     before = np.concatenate(([0], aside.cumsum()))
-                    for i in range(HASHES):
-                        values = mix(hashes + np.uint64(i * 0x9E3779B97F4A7C15 % 2 ** 64)) >> np.uint64(1)
-                        low, at, high = compact_windows(values | aside * ASIDE, width).T
-                        keep = np.ones(len(at), bool)
-                        # In repetitive text, one window is enough for each stretch with the same lowest shingle.
-                        keep[1:] = (values[at[1:]] != values[at[:-1]]) | (at[1:] // width != at[:-1] // width)
-                        if again:
-                            near = before[np.minimum(high, at + width)] > before[np.maximum(low, at - width + 1)]
-                            keep &= ~aside[at] & near
-                        at = at[keep]
-                        parts.append(np.column_stack([np.full(len(at), i), values[at].view(np.int64), at]))
-                        count += len(at)
-                counts.append(count)
-            found = pd.DataFrame(np.concatenate(parts), columns=["hash", "signature", "at"])
+                    places = np.arange(len(hashes))
+                    near = before[np.minimum(places + width, len(hashes))] > before[np.maximum(places - width + 1, 0)]
+                    number, at = (wide_nodes(values | aside * ASIDE, width) & near & ~aside).nonzero()
+                else:
+                    number, at = wide_nodes(values, width).nonzero()
+                signature, keep = values[number, at].view(np.int64), np.ones(len(at), bool)
+                # In repetitive text, one window is enough for each stretch with the same lowest shingle.
+                keep[1:] = (signature[1:] != signature[:-1]) | (at[1:] // width != at[:-1] // width)
+                parts.append(np.stack([number, signature, at])[:, keep])
+                counts.append(int(keep.sum()))
+            found = pd.DataFrame(dict(zip(("hash", "signature", "at"), np.concatenate(parts, 1))))
             found.insert(0, "id", np.repeat(batch["id"].to_numpy(), counts))
             yield found
 
@@ -240,7 +239,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
         compared.append(materialize(both.select("id", "other", compare("text", "other_text", "anchors").alias("c")).select("id", "other", "c.*"), "passages"))
         equal = reduce(DataFrame.unionByName, compared).join(compared[-1].select("id").distinct(), "id", "left_semi")
         aside = equal.select("id", F.explode("equal").alias("range")).groupBy("id").agg(F.collect_set("range").alias("aside"))
-        pairs = _meetings(_windows(bodies.join(aside, "id"), width), width)
+        pairs = _meetings(materialize(_windows(bodies.join(aside, "id"), width), "windows"), width)
     if not compared:
         compared = [pairs.select("id", "other", F.array().cast("array<struct<start long, other_start long, size long, similarity long>>").alias("passages"))]
     found = reduce(DataFrame.unionByName, compared).select("id", "other", F.explode("passages").alias("p"))

@@ -210,11 +210,11 @@ def test_repetitive_texts_have_few_windows(spark):
 
 
 def test_compact_windows_cover_every_range():
-    values = RNG.integers(0, 40, 60)
-    found = {(low, at, high) for low, at, high in substring_dedup.compact_windows(values, 7).tolist()}
-    for a in range(60):
-        for b in range(a + 7, 61):
-            assert [x for x in found if x[0] <= a <= x[1] < b <= x[2]] and values[a:b].min() in {values[x[1]] for x in found if x[0] <= a <= x[1] < b <= x[2]}
+    values = RNG.integers(0, 40, (3, 60))
+    for row, nodes in zip(values, substring_dedup.wide_nodes(values, 7)):
+        lowest = {i for a in range(60) for b in range(a + 7, 61) for i in range(a, b) if row[i] == row[a:b].min()}
+        assert set(np.flatnonzero(nodes).tolist()) == lowest
+    assert not substring_dedup.wide_nodes(values[:, :6], 7).any()
 
 
 def test_contamination(docs, spark):
