@@ -12,6 +12,7 @@ from contrail.regression.absorbed import fit_absorbed
 from contrail.regression.attribution import clustered_covariance, effects_with_covariance, explained_shares
 from contrail.regression.design import build_design, category_counts, sorted_levels
 from contrail.regression.ols import profile
+from contrail.regression.quantile import fit_quantiles
 
 CFG = DEFAULT_CONFIG
 Y = CFG.target
@@ -31,6 +32,15 @@ def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects_with_covariance(spark, fit, clustered_covariance(st.train, fit, Y, DAY_OF_AIRPORT))
 
 
+def quantile_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full model's effects on the typical delay and on the latest tenth of flights."""
+    st = study_for(spark, data_dir)
+    design = st.fits["fe"].design
+    found = fit_quantiles(st.train, design, Y, profile(st.train, design, Y), (0.5, 0.9))
+    rows = [(q, name, float(b), loss) for q, (beta, loss) in found.items() for name, b in zip(design.names, beta)]
+    return spark.createDataFrame(rows, "quantile double, term string, estimate double, mean_loss double")
+
+
 def weather_lag_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delay with and without bad weather one and two hours before departure."""
     st = study_for(spark, data_dir)
