@@ -8,8 +8,8 @@ shorter ones).  States are compiled the first time that a text reaches them.
 
 Texts are counted in bulk.  The bytes of a batch are cut into chunks of equal length.  Words restart
 the transducer, so a chunk maps any entry state to the same exit state from its first word start on;
-only the bytes before it depend on the entry.  All chunks run side by side, then the state maps
-compose from left to right and the heads run from their true entry states.
+only the bytes before it depend on the entry.  All chunks run side by side; a parallel prefix scan
+composes the maps of chunks inside long words, and the heads run from their true entry states.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from contrail.session import ship_library
 
 CHUNK = 128              # bytes that one lane of a bulk run reads
 MAX_STATES = 250_000     # compiled states kept before the table starts afresh (half a KiB each)
+RUN_BYTES = CHUNK << 15  # bytes read side by side, to bound memory
 BATCH_CHARS = 2_000_000  # characters counted in one bulk run, to bound memory
 
 _DEAD, _START = 0, 1
@@ -151,6 +152,12 @@ class TokenTransducer:
             self.pairs[last, token] = known
         return known
 
+    def _number(self, state: tuple) -> int:
+        number = self.numbers.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        return number
+
     def _compile(self, at: int) -> None:
         state, column = divmod(at, self.width)
         # A state: the longest end of the word so far that begins a longer token and, for each start that a
@@ -169,9 +176,7 @@ class TokenTransducer:
         live = [i for i in range(len(seen)) if seen[-i - 1:] in self.beginnings]
         after = (seen, (token, *(last[i] if i in live else b"" for i in range(len(seen)))),
                  (0, *(counts[i] - emitted if i in live else 0 for i in range(len(seen)))))
-        number = self.numbers.setdefault(after, len(self.states))
-        if number == len(self.states):
-            self.states.append(after)
+        number = self._number(after)
         if not -_BIAS <= emitted < _BIAS:
             raise ValueError("a byte changes the count by more than a transition can hold")
         self.table[at] = number * 64 + emitted + _BIAS
@@ -187,8 +192,11 @@ class TokenTransducer:
             found = self.table[at]
         return found >> 6, (found & 63) - _BIAS
 
-    def _run(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """Tokens emitted at each byte; ``starts`` marks the first byte of each word."""
+    def _run(self, data: np.ndarray, starts: np.ndarray, entry: tuple) -> tuple[np.ndarray, tuple]:
+        """Tokens emitted at each byte, and the state after the last whole chunk.
+
+        ``starts`` marks the first byte of each word; ``entry`` is the state before the first byte.
+        """
         lanes = -(-len(data) // CHUNK)
         size = lanes * CHUNK
         grid = np.zeros(size, np.int64)
@@ -199,24 +207,83 @@ class TokenTransducer:
         first = np.ascontiguousarray(first.reshape(lanes, CHUNK).T)
         emitted = np.zeros((CHUNK, lanes), np.int8)
         state = np.zeros(lanes, np.int64)
+        state[0] = self._number(entry)
         for i in range(CHUNK):
             state[first[i]] = _START
             state, emitted[i] = self._step(state, grid[i])
-        # Bytes before a chunk's first word start wait for the exit state of the chunk before.
+        # Bytes before a chunk's first word start need the exit state of the chunk before.
         heads = np.where(first.any(0), first.argmax(0), CHUNK)
-        ready = np.flatnonzero((heads > 0) & (np.concatenate(([0], heads[:-1])) < CHUNK))
-        while len(ready):
-            ready = ready[np.argsort(-heads[ready], kind="stable")]
-            now, waiting = state[ready - 1], heads[ready]
-            for i in range(int(waiting[0])):
-                k = int(np.searchsorted(-waiting, -i))       # lanes whose head is longer than i
-                now[:k], emitted[i, ready[:k]] = self._step(now[:k], grid[i, ready[:k]])
-            whole = ready[waiting == CHUNK]
-            state[whole] = now[:len(whole)]
-            ready = whole + 1
-            ready = ready[ready < lanes]
-            ready = ready[heads[ready] > 0]
-        return emitted.T.reshape(-1)[:len(data)]
+        heads[0] = 0
+        self._scan(grid, heads == CHUNK, state)
+        waiting = np.argsort(-heads, kind="stable")[:np.count_nonzero(heads)]
+        now, lengths = state[waiting - 1], heads[waiting]
+        for i in range(int(heads.max())):
+            k = int(np.searchsorted(-lengths, -i))       # lanes whose head is longer than i
+            now[:k], emitted[i, waiting[:k]] = self._step(now[:k], grid[i, waiting[:k]])
+        return emitted.T.reshape(-1)[:len(data)], self.states[state[-1]]
+
+    def _scan(self, grid: np.ndarray, inside: np.ndarray, state: np.ndarray) -> None:
+        """Set the exit ``state`` of each chunk that lies wholly ``inside`` a word.
+
+        Every distinct chunk gets a map from the entry states that it may meet to exit states.  The maps grow
+        side by side: each starts from the known entries and a guess, and every exit becomes an entry of the
+        chunks that follow somewhere.  Few are ever added, since encodings soon fall into step whatever came
+        before, unless the text repeats itself, and then its chunks do too.  A parallel prefix scan composes
+        the maps along each word.
+        """
+        rows = np.flatnonzero(inside)
+        if not len(rows):
+            return
+        known = ~inside[rows - 1]
+        entry = np.where(known, state[rows - 1], _START)
+        chunks = np.ascontiguousarray(grid[:, rows].T.astype(np.uint8)).view(f"V{CHUNK}").ravel()
+        _, sample, chunk = np.unique(chunks, return_index=True, return_inverse=True)
+        linked = np.flatnonzero(np.diff(rows) == 1)
+        before, after = np.unique(np.stack((chunk[linked], chunk[linked + 1])), axis=1)
+
+        base = 1 << 32                                   # a key is a chunk and an entry state
+        new = np.unique(chunk * base + entry)
+        entries, exits = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        while len(new):
+            which, now = np.divmod(new, base)
+            for i in range(CHUNK):
+                now, _ = self._step(now, grid[i, rows[sample[which]]])
+            entries, exits = np.append(entries, new), np.append(exits, now)
+            low, high = np.searchsorted(before, which), np.searchsorted(before, which, "right")
+            ends = np.cumsum(high - low)
+            links = np.arange(ends[-1]) + np.repeat(high - ends, high - low)
+            new = np.setdiff1d(after[links] * base + np.repeat(now, high - low), entries)
+        order = np.argsort(entries)
+        entries, exits = entries[order], exits[order]
+
+        # maps[r, k]: the number of the next row's entry that follows from entry k of row r.
+        offsets = np.searchsorted(entries, np.arange(len(sample)) * base)
+        width = int(np.diff(np.append(offsets, len(entries))).max())
+        first, following = offsets[chunk], np.append(chunk[1:], 0)
+        left = exits[np.minimum(first[:, None] + np.arange(width), len(exits) - 1)]
+        maps = np.searchsorted(entries, following[:, None] * base + left) - offsets[following][:, None]
+        maps = np.clip(maps, 0, width - 1)               # places without an entry are never looked up
+        number = np.searchsorted(entries, chunk * base + entry) - first
+        maps[known] = np.take_along_axis(maps[known], number[known, None], 1)     # whatever came before
+        reach = 1
+        while reach < len(rows):
+            maps[reach:] = np.take_along_axis(maps[reach:], maps[:-reach], 1)
+            reach *= 2
+        state[rows] = exits[first + np.where(known, number, np.append(0, maps[:-1, 0]))]
+
+    def _emitted(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Tokens emitted at each byte, in runs that fit memory and the table of states."""
+        out, entry = np.empty(len(data), np.int8), self.states[_START]
+        at, size = 0, RUN_BYTES
+        while at < len(data):
+            part = slice(at, at + size)
+            try:
+                out[part], entry = self._run(data[part], starts[part], entry)
+                at, size = at + size, min(2 * size, RUN_BYTES)
+            except _TableFull:
+                self.clear()
+                size = max(min(size, len(data) - at) // CHUNK // 2, 1) * CHUNK
+        return out
 
     def count(self, texts: list[str]) -> np.ndarray:
         """Token count of each text; special strings inside texts count as one token each."""
@@ -241,25 +308,11 @@ class TokenTransducer:
         starts[leads[word_starts(points, ends, self.classes)]] = True
         if len(self.states) >= MAX_STATES:
             self.clear()
-        try:
-            emitted = self._run(data, starts)
-        except _TableFull:
-            self.clear()
-            if len(texts) > 1:
-                half = len(texts) // 2
-                return np.concatenate((self.count(texts[:half]), self.count(texts[half:])))
-            return np.array([self._count_alone(parts, points, ends)]) + counts
+        emitted = self._emitted(data, starts)
         emitted[leads[ends]] = 0
         np.add.at(counts, owner, np.add.reduceat(emitted.astype(np.int64), np.concatenate(([0], leads[ends][:-1]))))
         return counts
 
-    def _count_alone(self, parts: list[str], points: np.ndarray, ends: np.ndarray) -> int:
-        """One text that needs more states than the table holds: merge each of its words directly."""
-        starts = np.flatnonzero(word_starts(points, ends, self.classes))
-        text = points.astype("<u4").tobytes().decode("utf-32-le")
-        words = (text[a:b] for a, b in zip(starts, [*starts[1:], len(text)]))
-        return sum(len(self.encode(w.encode())) for w in words) - len(parts)
-
 
 class _TableFull(Exception):
     pass

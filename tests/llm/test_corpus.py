@@ -76,6 +76,30 @@ def test_transducer_on_random_text_and_a_full_table(monkeypatch):
     assert small.count(texts[:200]).tolist() == want[:200]
 
 
+def test_token_counts_of_very_long_words():
+    vocab = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_str(vocab)
+    letters = "".join(RNG.choice(list("abcdefghijklmnopqrstuvwxyz"), 200_000))
+    texts = ["=" * 1_000_000, "so " + "=" * 300_000 + " on", letters, "a" + "abc" * 70_000, "\u4e2d\u6587" * 40_000]
+    machine = token_counts.transducer(vocab, token_counts.packed_classes())
+    assert machine.count(texts).tolist() == [len(library.encode(t).ids) for t in texts]
+
+
+@pytest.mark.parametrize("room", [250_000, -3000])
+def test_chunk_maps_compose_on_repetitive_words(monkeypatch, room):
+    monkeypatch.setattr(token_counts, "CHUNK", 4)               # words span many chunks and several runs
+    monkeypatch.setattr(token_counts, "RUN_BYTES", 64)
+    monkeypatch.setattr(token_counts, "MAX_STATES", room)
+    vocab = vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_str(vocab)
+    texts = []
+    for _ in range(150):
+        units = ["".join(RNG.choice(list("=-ae \u00e9"), RNG.integers(1, 4))) for _ in range(2)]
+        texts.append("".join(u * int(RNG.integers(1, 40)) for u in RNG.choice(units, 3)))
+    machine = token_counts.TokenTransducer(vocab, token_counts.packed_classes())
+    assert machine.count(texts).tolist() == [len(e.ids) for e in library.encode_batch(texts)]
+
+
 def test_codec_equals_the_library(docs, empty):
     vocab = vocabulary("word_bpe_49k.json")
     library = Tokenizer.from_str(vocab)
