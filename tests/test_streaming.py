@@ -7,12 +7,13 @@ import tempfile
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from contrail.plans.reference import reference_sql
 from contrail.sources.readers import read_table
 from contrail.sources.sinks import read_latest
 from contrail.streaming import jobs
-from contrail.streaming.upsert import read_model_table, upsert_query
+from contrail.streaming.upsert import LiveModelTable, read_model_table, upsert_query
 from test_reference_sql import assert_same_rows
 
 
@@ -88,3 +89,39 @@ def test_incremental_upsert_equals_batch_build(spark, feed):
     got = read_model_table(spark, out).toPandas()
     assert got["row_id"].is_unique
     assert_same_rows(con.execute(reference_sql("build_model_table")).fetchdf(), got)
+
+
+def test_stopped_and_repeated_batches_change_nothing(spark, feed, monkeypatch):
+    folder, con = feed
+    out = tempfile.mkdtemp(prefix="run-")
+    flights, weather = read_table(spark, folder, "flights"), read_table(spark, folder, "weather").dropDuplicates()
+    parts = [flights.filter(F.col("row_id") % 3 == i) for i in range(3)]
+    table = LiveModelTable(spark, out)
+    table.merge(parts[0], weather)
+    state = table.state()
+    table.merge(parts[0], weather)
+    assert table.state() == state                               # nothing new: nothing is written
+    with monkeypatch.context() as m:
+        m.setattr(LiveModelTable, "_commit", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            table.merge(parts[1], weather)
+    assert table.state() == state
+    table = LiveModelTable(spark, out)                          # another run goes on
+    for part in (parts[1], parts[2].unionByName(parts[0])):
+        table.merge(part, weather)
+    assert_same_rows(con.execute(reference_sql("build_model_table")).fetchdf(), read_model_table(spark, out).toPandas())
+
+
+def test_a_batch_reads_only_the_months_it_touches(spark, feed, monkeypatch):
+    folder, _ = feed
+    weather = read_table(spark, folder, "weather").dropDuplicates().fillna(0)
+    keys = ["origin", "time_hour"]                              # every group has values: no column median is used
+    flights = read_table(spark, folder, "flights").join(weather.select(keys), keys, "left_semi")
+    june = flights.filter("month = 6")
+    table = LiveModelTable(spark, tempfile.mkdtemp(prefix="run-"))
+    table.merge(flights.filter("month < 6").unionByName(june.filter("row_id % 2 = 0")), weather)
+    seen, read = [], LiveModelTable.read
+    monkeypatch.setattr(LiveModelTable, "read", lambda self, name, versions:
+                        seen.append((name, set(versions))) or read(self, name, versions))
+    table.merge(june, weather)
+    assert all(months == {"6"} for name, months in seen if name == "flights")
