@@ -53,7 +53,7 @@ def text_statistics(text: Column) -> dict[str, Column]:
     word_statistics = bound(words_of(text), lambda words: F.struct(
         F.size(words).cast("long").alias("n_words"), count_repeat_words(words).alias("n_repeat_words")))
     return {
-        "_words": word_statistics,
+        "words": word_statistics,
         "word_chars": F.length(F.regexp_replace(text, f"[{_SPACE}]+", "")).cast("long"),
         "n_symbols": F.length(F.regexp_replace(text, f"[^{SYMBOLS}]+", "")).cast("long"),
         "n_dup_lines": bound(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
@@ -62,8 +62,12 @@ def text_statistics(text: Column) -> dict[str, Column]:
 
 def with_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
-    out = docs.withColumns(text_statistics(F.coalesce(F.col(text), F.lit(""))))
-    return out.withColumns({"n_words": F.col("_words.n_words"), "n_repeat_words": F.col("_words.n_repeat_words")}).drop("_words")
+    found = text_statistics(F.coalesce(F.col(text), F.lit("")))
+    both = "word_statistics"
+    while both in docs.columns:                          # a name of its own for the pair that is counted together
+        both += "_"
+    out = docs.withColumns({both: found.pop("words"), **found})
+    return out.withColumns({name: F.col(both)[name] for name in ("n_words", "n_repeat_words")}).drop(both)
 
 
 def text_rules(text: Column, min_words: int = MIN_WORDS) -> dict[str, Column]:
@@ -81,17 +85,28 @@ def text_rules(text: Column, min_words: int = MIN_WORDS) -> dict[str, Column]:
 
 
 def order_rules(docs: DataFrame, rules: dict[str, Column], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Rule names by rejections per second on a sample of at most ``sample_rows`` documents.
+    """Rule names by rejections per second on a sample of about ``sample_rows`` documents.
 
-    The sample only settles the order; the verdict is the same in any order.
+    A rule's cost is the time of a job that applies it, less that of a job that only reads the sample.  The
+    sample only settles the order; the verdict is the same in any order.
     """
-    sample = docs.sample(0.2, seed=1).limit(sample_rows).cache()
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    sample = docs.sample(share, seed=1).repartition(tasks).cache()
+
+    def run(condition: Column) -> tuple[int, float]:
+        counted, times = sample.agg(F.count_if(condition)), []
+        for _ in range(3):                               # the first also compiles the expression
+            start = time.perf_counter()
+            found = counted.first()[0]
+            times.append(time.perf_counter() - start)
+        return found, min(times)
+
+    _, idle = run(F.col(docs.columns[0]).isNull())
     worth = {}
-    sample.count()
     for name, rejects in rules.items():
-        start = time.perf_counter()
-        rejected = sample.agg(F.count_if(rejects)).first()[0]
-        worth[name] = (rejected + 0.5) / (time.perf_counter() - start)
+        rejected, seconds = run(rejects)
+        worth[name] = (rejected + 0.5) / max(seconds - idle, 0.001)
     sample.unpersist()
     return sorted(rules, key=lambda name: -worth[name])
 
@@ -107,9 +122,9 @@ def cascade(rules: dict[str, Column], order: list[str]) -> Column:
 def apply_rules(docs: DataFrame, text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``docs`` with ``rejected_by``: the rule that rejects the document, or null if it passes them all.
 
-    Texts with fewer than ``min_words`` words are rejected, null and empty ones too unless it is 0.  Repeated rows get the same verdict, though a
-    document that breaks several rules may name another of them in the next run.  An empty table stays
-    empty; an existing column named ``rejected_by`` is replaced.
+    Texts with fewer than ``min_words`` words are rejected, null and empty ones too unless it is 0.  Repeated
+    rows get the same verdict, though a document that breaks several rules may name another of them in the
+    next run.  An empty table stays empty; an existing column named ``rejected_by`` is replaced.
     """
     rules = text_rules(F.coalesce(F.col(text), F.lit("")), min_words)
     order = order_rules(docs.select(text), rules)

@@ -169,8 +169,11 @@ def test_quality_statistics_and_rules(docs, spark):
         want[i] = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in t or ""), len(lines) - len(set(lines)), len(repeated))
     names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert by_id(quality_rules.with_statistics(frame), *names) == want
+    named = quality_rules.with_statistics(frame.withColumn("word_statistics", F.lit("kept")))
+    assert by_id(named, *names, "word_statistics") == {i: (*w, "kept") for i, w in want.items()}
     verdict = by_id(quality_rules.apply_rules(docs), "rejected_by")
     assert verdict[6] == verdict[13] == (None,) and None not in verdict[0] + verdict[8] + verdict[14]
+    assert quality_rules.apply_rules(docs.limit(0)).count() == 0
 
 
 def test_quality_classifier_learns(spark):
