@@ -202,6 +202,12 @@ def _meetings(windows: DataFrame, width: int) -> DataFrame:
     return materialize(pairs.where(size > 1).where(F.exists(close, lambda both: F.coalesce(both, F.lit(False)))), "passage-pairs")
 
 
+def _texts_of(bodies: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``bodies`` that ``ids`` names, so that a join moves no other texts."""
+    ids = ids.toDF("id").distinct()
+    return bodies.join(broadcast_if_small(ids, ids.count()), "id", "left_semi")
+
+
 def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, key: str = "doc_id",
                       text: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that nearly repeat a passage of another document.
@@ -219,9 +225,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
     width = min_words - WORDS + 1
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id is not null")
     pairs = _meetings(_windows(texts, width), width)
-    needed = pairs.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    bodies = materialize(texts.join(broadcast_if_small(needed, needed.count()), "id", "left_semi"), "passage-texts")
-    there = bodies.select(F.col("id").alias("other"), F.col("text").alias("other_text"))
+    bodies = materialize(_texts_of(texts, pairs.select(F.explode(F.array("id", "other")))), "passage-texts")
 
     @F.pandas_udf("struct<passages: array<struct<start long, other_start long, size long, similarity long>>, equal: array<struct<start int, end int>>>")
     def compare(left: pd.Series, right: pd.Series, anchors: pd.Series) -> pd.DataFrame:
@@ -235,11 +239,12 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, k
 
     compared = []
     while not pairs.isEmpty():
-        both = pairs.join(bodies, "id").join(there, "other")
+        there = _texts_of(bodies, pairs.select("other")).toDF("other", "other_text")
+        both = pairs.join(_texts_of(bodies, pairs.select("id")), "id").join(there, "other")
         compared.append(materialize(both.select("id", "other", compare("text", "other_text", "anchors").alias("c")).select("id", "other", "c.*"), "passages"))
         equal = reduce(DataFrame.unionByName, compared).join(compared[-1].select("id").distinct(), "id", "left_semi")
         aside = equal.select("id", F.explode("equal").alias("range")).groupBy("id").agg(F.collect_set("range").alias("aside"))
-        pairs = _meetings(materialize(_windows(bodies.join(aside, "id"), width), "windows"), width)
+        pairs = _meetings(materialize(_windows(_texts_of(bodies, compared[-1].select("id")).join(aside, "id"), width), "windows"), width)
     if not compared:
         compared = [pairs.select("id", "other", F.array().cast("array<struct<start long, other_start long, size long, similarity long>>").alias("passages"))]
     found = reduce(DataFrame.unionByName, compared).select("id", "other", F.explode("passages").alias("p"))
