@@ -293,6 +293,13 @@ def test_columns_with_any_names_survive(spark):
     assert {(r["text"], r["_lost"], r["owner"], r["line"], r["n_dropped"]) for r in got} == {(f"own {i}", "a", "b", "c", 1) for i in range(12)}
 
 
+def test_common_lines_need_no_python_workers(spark):
+    texts = [f"Éclair  MENU\nown {i}\n éclair menu\n\t\x0bÉCLAIR menu\r\n\nÉclair menu " + "\nÉclair  menu" * (i % 3) for i in range(12)]
+    got = line_dedup.drop_common_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1))
+    assert by_id(got, "text", "n_dropped") == {i: (f"own {i}\n", 4 + i % 3) for i in range(12)}
+    assert "EvalPython" not in got._jdf.queryExecution().toString()      # their copies of the texts take an executor's memory
+
+
 def test_near_duplicates_equal_all_pairs(spark, empty):
     texts = list(TEXTS)
     for i in range(120):      # families of copies whose members may be linked only through others
