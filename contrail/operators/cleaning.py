@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from contrail.session import broadcast_if_small, materialize
+
 
 def drop_missing_target(df: DataFrame, y: str = "arr_delay") -> DataFrame:
     """Remove rows whose outcome is null or NaN (cancelled or diverted flights)."""
@@ -27,6 +29,24 @@ def dedupe_by_key(df: DataFrame, key: str | Sequence[str] = "row_id", exact_copi
     return df.distinct() if exact_copies else df.dropDuplicates(keys)
 
 
+def drop_repeats(df: DataFrame, key: str = "row_id") -> DataFrame:
+    """The distinct rows of ``df``, for large tables in which few keys occur again.
+
+    Equal rows share their ``key``, so that only keys are shuffled to find those that repeat; all other rows
+    stay where they are.  If too many repeat to be sent to every task, all rows are compared instead, once.
+    """
+    again = df.groupBy(F.col(key).alias("again")).count().where("count > 1").select("again")
+    again = materialize(again, "repeated-keys")
+    n = again.count()
+    if not n:
+        return df
+    small = broadcast_if_small(again, n)
+    if small is again:
+        return materialize(df.distinct(), "distinct-rows")
+    same = F.col(key).eqNullSafe(F.col("again"))
+    return df.join(small, same, "left_anti").unionByName(df.join(small, same, "left_semi").distinct())
+
+
 def trim_range(df: DataFrame, y: str = "arr_delay", lo: float = -120.0, hi: float = 600.0,
                closed: bool = False) -> DataFrame:
     """Keep rows with lo < y < hi (or lo <= y <= hi when ``closed``); rows are dropped, not clamped."""

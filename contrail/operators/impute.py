@@ -16,21 +16,25 @@ from pyspark.sql import functions as F
 from contrail.session import join_small
 
 
-def _median(c: str, approx: bool, accuracy: int):
+def _median(c: str, approx: bool, accuracy: int, weight: str | None = None):
+    if weight:
+        return F.percentile(F.col(c), 0.5, F.col(weight))
     if approx:
         return F.percentile_approx(F.col(c), 0.5, accuracy)
     return F.median(F.col(c))
 
 
 def group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str], approx: bool = False,
-                  accuracy: int = 10_000) -> DataFrame:
+                  accuracy: int = 10_000, weight: str | None = None) -> DataFrame:
     """Median of each column per group, over the rows given (nulls ignored).
 
+    ``weight`` names a column with the number of rows that each row stands for; such medians are exact.
+
     Exact medians average the two middle values of an even count; an
     all-missing group gives null.  ``approx`` uses ``percentile_approx``, whose
     answer is an observed value within 1/accuracy of the median's rank.
     """
-    return df.groupBy(*by).agg(*[_median(c, approx, accuracy).cast("double").alias(c) for c in cols])
+    return df.groupBy(*by).agg(*[_median(c, approx, accuracy, weight).cast("double").alias(c) for c in cols])
 
 
 def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str],
@@ -55,9 +59,9 @@ def impute_group_median(df: DataFrame, cols: Sequence[str], by: Sequence[str],
 
 
 def column_medians(df: DataFrame, cols: Sequence[str], approx: bool = False,
-                   accuracy: int = 10_000) -> dict[str, float | None]:
+                   accuracy: int = 10_000, weight: str | None = None) -> dict[str, float | None]:
     """Median of each column over all rows (one aggregate; ``len(cols)`` values to the driver)."""
-    row = df.agg(*[_median(c, approx, accuracy).cast("double").alias(c) for c in cols]).collect()[0]
+    row = df.agg(*[_median(c, approx, accuracy, weight).cast("double").alias(c) for c in cols]).collect()[0]
     return {c: row[c] for c in cols}
 
 

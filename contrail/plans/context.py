@@ -11,7 +11,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.config import DEFAULT_CONFIG, StudyConfig
+from contrail.config import DEFAULT_CONFIG, MODEL_TABLE_COLUMNS, StudyConfig
 from contrail.operators.cleaning import time_split
 from contrail.plans.model_table import ModelTable, build_model_table
 from contrail.session import materialize
@@ -39,17 +39,21 @@ class DelayStudy:
 
     @cached_property
     def built(self) -> ModelTable:
-        return build_model_table(self.flights, self.weather, self.cfg)
+        return build_model_table(self.flights, self.weather, self.cfg, others=("tailnum",))
 
     @cached_property
-    def model_table(self) -> DataFrame:
-        """The model table, written once to the shared checkpoint folder and read back.
+    def with_aircraft(self) -> DataFrame:
+        """The model table and each flight's ``tailnum``, written once to the shared checkpoint folder and read back.
 
         Writing it cuts the lineage (dedup, join, medians) that a lost executor
         would otherwise recompute, and later jobs get Parquet column pruning.
         """
         return materialize(self.built.table, "model_table")
 
+    @cached_property
+    def model_table(self) -> DataFrame:
+        return self.with_aircraft.select(*MODEL_TABLE_COLUMNS)
+
     @cached_property
     def split(self) -> tuple[DataFrame, DataFrame]:
         return time_split(self.model_table, "month", self.cfg.train_months, self.cfg.test_months)

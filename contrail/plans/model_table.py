@@ -9,6 +9,7 @@ rows trimmed later and the test months.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,24 +17,25 @@ from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, MODEL_TABLE_COLUMNS, StudyConfig
 from contrail.functions.features import threshold_flags, time_features
-from contrail.operators.cleaning import dedupe_by_key, drop_missing_target, trim_range
+from contrail.operators.cleaning import dedupe_by_key, drop_missing_target, drop_repeats, trim_range
 from contrail.operators.impute import column_medians, group_medians, impute_global_median, \
     impute_group_median
-from contrail.operators.joins import enrich_left
-from contrail.session import materialize
+from contrail.operators.joins import enrich_left, unique_dimension
+from contrail.session import broadcast_if_small, materialize, spread
 
 FLIGHT_COLUMNS = ("row_id", "year", "month", "day", "origin", "dest", "carrier", "flight",
                   "distance", "time_hour", "arr_delay", "dep_hour", "is_peak", "is_redeye",
                   "is_weekend", "is_holiday", "dow")
 
 
-def kept_flights(flights: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Distinct flights with a known outcome, with calendar and time-of-day features."""
+def kept_flights(flights: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG, others: Sequence[str] = (),
+                 distinct: Callable[[DataFrame, str], DataFrame] = dedupe_by_key) -> DataFrame:
+    """Distinct flights with a known outcome, with calendar and time-of-day features, and the columns ``others``."""
     needed = ["row_id", "year", "month", "day", "sched_dep_time", "arr_delay", "carrier", "flight",
               "origin", "dest", "distance", "time_hour"]
-    kept = drop_missing_target(flights.select(*needed), cfg.target)
-    kept = dedupe_by_key(kept, cfg.row_id)
-    return time_features(kept, cfg).select(*FLIGHT_COLUMNS)
+    kept = drop_missing_target(flights.select(*needed, *others), cfg.target)
+    kept = distinct(kept, cfg.row_id)
+    return time_features(kept, cfg).select(*FLIGHT_COLUMNS, *others)
 
 
 def enrich_flights(flights: DataFrame, weather: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG,
@@ -61,25 +63,33 @@ class ModelTable:
 
 
 def build_model_table(flights: DataFrame, weather: DataFrame, cfg: StudyConfig = DEFAULT_CONFIG,
-                      approx: bool = False, persist: bool = True) -> ModelTable:
+                      approx: bool = False, persist: bool = True, others: Sequence[str] = ()) -> ModelTable:
     """Build the model table (lazy apart from the median aggregates it needs).
 
-    The enriched flights are read three times (group medians, column medians,
-    output), so with ``persist`` they are written once to the shared
-    checkpoint folder and read back: the dedup shuffle and the join run once,
-    and a lost executor costs only its running tasks.  The group-median table
-    is small and is joined back with a size-checked broadcast.
+    All flights of an airport and hour have the same weather, so exact medians
+    come from the number of flights of each airport and hour, and no flight is
+    moved for them.  Approximate medians read the enriched flights themselves;
+    with ``persist`` these are written once to the shared checkpoint folder
+    for that.  Weather and group medians are joined with size-checked
+    broadcasts.  ``others`` are further columns of the flights to keep.
     """
-    enriched = enrich_flights(flights, weather, cfg, matched="matched")
-    if persist:
-        enriched = materialize(enriched, "enriched_flights")
+    kept = kept_flights(spread(flights), cfg, others, drop_repeats)
+    weather, hours = unique_dimension(weather, cfg.join_keys)
+    weather = broadcast_if_small(weather.select(*cfg.join_keys, *cfg.measures, F.lit(True).alias("matched")), hours)
+    enriched = kept.join(weather, list(cfg.join_keys), "left").withColumn("matched", F.coalesce("matched", F.lit(False)))
     measures = list(cfg.measures)
-    gm = group_medians(enriched, measures, cfg.group_keys, approx=approx).cache()
-    filled = impute_group_median(enriched, measures, cfg.group_keys, medians=gm)
-    glob = column_medians(filled, measures, approx=approx)
-    filled = impute_global_median(filled, measures, glob)
+    if approx:
+        weight = None
+        measured = enriched = materialize(enriched, "enriched_flights") if persist else enriched
+    else:
+        weight = "n_flights"
+        counts = kept.groupBy(*dict.fromkeys(cfg.join_keys + cfg.group_keys)).agg(F.count(F.lit(1)).alias(weight))
+        measured = materialize(counts.join(weather, list(cfg.join_keys), "left"), "flights_by_hour")
+    gm = group_medians(measured, measures, cfg.group_keys, approx=approx, weight=weight).cache()
+    glob = column_medians(impute_group_median(measured, measures, cfg.group_keys, medians=gm), measures, approx=approx, weight=weight)
+    filled = impute_global_median(impute_group_median(enriched, measures, cfg.group_keys, medians=gm), measures, glob)
     flagged = threshold_flags(filled, cfg.flags)
-    table = trim_range(flagged, cfg.target, cfg.trim_low, cfg.trim_high).select(*MODEL_TABLE_COLUMNS)
+    table = trim_range(flagged, cfg.target, cfg.trim_low, cfg.trim_high).select(*MODEL_TABLE_COLUMNS, *others)
     return ModelTable(enriched, gm, glob, table)
 
 

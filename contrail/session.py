@@ -94,6 +94,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` dealt out over all cores if it comes in fewer parts, as a table of one file does."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 _SHIPPED: set[str] = set()
 
 

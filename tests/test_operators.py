@@ -11,8 +11,8 @@ from contrail.functions.features import scheduled_hour, threshold_flags, time_fe
 from contrail.functions.stats import normal_quantile
 from contrail.operators import aggregates as A
 from contrail.operators import distributions as D
-from contrail.operators.cleaning import dedupe_by_key, drop_missing_target, time_split, trim_range
-from contrail.operators.impute import column_medians, impute_global_median, impute_group_median
+from contrail.operators.cleaning import dedupe_by_key, drop_missing_target, drop_repeats, time_split, trim_range
+from contrail.operators.impute import column_medians, group_medians, impute_global_median, impute_group_median
 from contrail.operators.joins import DuplicateKeyError, duplicate_keys, enrich_left
 from contrail.operators.sampling import capped_group_sample, sample_n
 
@@ -64,6 +64,25 @@ def test_dedupe_exact_copies(spark):
     assert dedupe_by_key(df.repartition(3)).count() == 2
 
 
+def test_repeats_go_without_moving_other_rows(spark, monkeypatch):
+    rows = [(1, 2.0), (1, 2.0), (2, None), (2, None), (2, 3.0), (3, 5.0), (None, 1.0), (None, 1.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "row_id long, v double").repartition(3)
+    want = sorted(set(rows), key=str)
+    assert sorted(map(tuple, drop_repeats(df).collect()), key=str) == want
+    single = df.where("row_id = 3 or v = 4")
+    assert drop_repeats(single) is single
+    monkeypatch.setattr("contrail.operators.cleaning.broadcast_if_small", lambda side, n: side)      # as for many repeats
+    assert sorted(map(tuple, drop_repeats(df).collect()), key=str) == want
+
+
+def test_medians_of_counted_rows(spark):
+    counted = spark.createDataFrame([("a", 1.0, 3), ("a", 5.0, 2), ("a", None, 9), ("b", 2.0, 1), ("b", 4.0, 1), ("c", None, 2)],
+                                    "g string, v double, n long")
+    got = {r.g: r.v for r in group_medians(counted, ["v"], ["g"], weight="n").collect()}
+    assert got == {"a": 1.0, "b": 3.0, "c": None}
+    assert column_medians(counted, ["v"], weight="n") == {"v": 2.0}
+
+
 def test_duplicate_keys_stop_the_join(spark):
     ts = dt.datetime(2013, 1, 1, 5)
     facts = spark.createDataFrame([(1, "A", ts)], "row_id long, origin string, time_hour timestamp_ntz")
