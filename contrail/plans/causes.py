@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contrail.config import DEFAULT_CONFIG, FACTORS, FE_MODEL
 from contrail.operators import causes
+from contrail.operators.cleaning import time_split
 from contrail.plans.context import study_for
 from contrail.regression.absorbed import fit_absorbed
 from contrail.regression.attribution import clustered_covariance, effects_with_covariance, explained_shares
@@ -77,9 +78,9 @@ def aircraft_delay_effects(spark: SparkSession, data_dir: str, penalty: float =
     The penalty pulls aircraft with few flights towards 0.
     """
     st = study_for(spark, data_dir)
-    tail = F.upper(F.trim("tailnum"))
-    tails = (st.flights.where(F.col(Y).isNotNull() & (tail != "")).select("row_id", tail.alias("aircraft")).distinct())
-    train = st.train.dropna(subset=[Y, *FE_MODEL.numeric, *FE_MODEL.categorical]).join(tails, "row_id", "left")
+    train, _ = time_split(st.with_aircraft, "month", CFG.train_months, CFG.test_months)
+    train = (train.dropna(subset=[Y, *FE_MODEL.numeric, *FE_MODEL.categorical])
+             .withColumn("aircraft", F.nullif(F.upper(F.trim("tailnum")), F.lit(""))))
     columns = FE_MODEL.categorical + ("dest",)
     counts = category_counts(train, columns)
     # Each destination has an effect of its own, so none of them is left out as the baseline.

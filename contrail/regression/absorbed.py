@@ -19,6 +19,7 @@ from contrail.regression.design import Design
 from contrail.regression.linalg import pack_upper, scale_matrix, solve_min_norm, unpack_upper
 from contrail.regression.ols import Profile, gram_parts
 from contrail.session import materialize, ship_library
+from contrail.sources.sinks import rebalanced
 
 
 @dataclass
@@ -31,7 +32,10 @@ class AbsorbedFit:
 
 
 def level_sums(data: DataFrame, design: Design, target: str, prof: Profile, level: str) -> DataFrame:
-    """Per non-null level its rows (``n``) and sums of each scaled term and of the centred outcome."""
+    """Per non-null level its rows (``n``) and sums of each scaled term and of the centred outcome.
+
+    A row is much smaller than its terms, so the rows are brought together by level before terms are made.
+    """
     ship_library(data.sparkSession)
     mean, scale, ybar = prof.mean, prof.scale, prof.ybar
     names = [f"s{i}" for i in range(len(design.terms) + 1)]
@@ -43,7 +47,8 @@ def level_sums(data: DataFrame, design: Design, target: str, prof: Profile, leve
             yield sums.rename_axis("level").reset_index()
 
     rows = data.select(target, *design.sources, F.col(level).cast("string").alias("level")).where("level is not null")
-    parts = rows.mapInPandas(add_up, "level string, " + ", ".join(f"{s} double" for s in names) + ", n long")
+    together = rebalanced(rows, ["level"]).sortWithinPartitions("level")      # a very frequent level may have several tasks
+    parts = together.mapInPandas(add_up, "level string, " + ", ".join(f"{s} double" for s in names) + ", n long")
     return parts.groupBy("level").agg(F.sum("n").alias("n"), *[F.sum(s).alias(s) for s in names])
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from contrail.config import FACTORS, ModelSpec
 from contrail.plans import causes, forecasts
 from contrail.plans.context import study_for
-from contrail.regression.absorbed import fit_absorbed
+from contrail.regression.absorbed import fit_absorbed, level_sums
 from contrail.regression.attribution import clustered_covariance, effects_with_covariance, explained_shares
 from contrail.regression.boosted import fit_boosted, predict_boosted
 from contrail.regression.design import build_design
@@ -106,6 +106,15 @@ def test_absorbed_levels_without_penalty_are_dummies(spark):
     assert np.allclose([effects[g] - effects["g0"] for g in means.index], means - means["g0"])
 
 
+def test_level_sums_move_once_per_level(spark):
+    df = spark.range(40_000).selectExpr("cast(id % 50 as string) g", "cast(id as double) x", "1.0D y").repartition(4)
+    design = build_design(ModelSpec("m", "y", ("x",)), {})
+    sums = level_sums(df, design, "y", profile(df, design, "y"), "g")
+    assert {r.n for r in sums.collect()} == {800}
+    plan = sums._jdf.queryExecution().executedPlan().toString()
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("MapInPandas"):]      # rows meet before their terms are made
+
+
 def test_severe_risk_is_the_penalised_optimum(spark, study, dense):
     train, x, y = dense
     hit = (y > 60).astype(float)
