@@ -34,7 +34,9 @@ def drop_repeats(df: DataFrame, key: str = "row_id") -> DataFrame:
 
     Equal rows share their ``key``, so that only keys are shuffled to find those that repeat; all other rows
     stay where they are.  If too many repeat to be sent to every task, all rows are compared instead, once.
+    As when rows are compared, -0.0 becomes 0.0.
     """
+    df = df.withColumns({c: F.col(c) + F.lit(0.0) for c, kind in df.dtypes if kind == "double"})
     again = df.groupBy(F.col(key).alias("again")).count().where("count > 1").select("again")
     again = materialize(again, "repeated-keys")
     n = again.count()

@@ -70,7 +70,8 @@ def test_repeats_go_without_moving_other_rows(spark, monkeypatch):
     want = sorted(set(rows), key=str)
     assert sorted(map(tuple, drop_repeats(df).collect()), key=str) == want
     single = df.where("row_id = 3 or v = 4")
-    assert drop_repeats(single) is single
+    assert "Aggregate" not in drop_repeats(single)._jdf.queryExecution().analyzed().toString()      # no repeats: nothing to compare
+    assert str(drop_repeats(single.withColumn("v", F.lit(-0.0))).first().v) == "0.0"
     monkeypatch.setattr("contrail.operators.cleaning.broadcast_if_small", lambda side, n: side)      # as for many repeats
     assert sorted(map(tuple, drop_repeats(df).collect()), key=str) == want
 
