@@ -14,6 +14,7 @@ from contrail.regression.absorbed import fit_absorbed, level_sums
 from contrail.regression.attribution import clustered_covariance, effects_with_covariance, explained_shares
 from contrail.regression.boosted import fit_boosted, predict_boosted
 from contrail.regression.design import build_design
+from contrail.regression.logistic import fit_logistic
 from contrail.regression.ols import fit_nested, profile
 
 
@@ -115,6 +116,18 @@ def test_level_sums_move_once_per_level(spark):
     assert "REBALANCE_PARTITIONS_BY_COL" in plan[plan.index("MapInPandas"):]      # rows meet before their terms are made
 
 
+def test_logistic_steps_read_equal_rows_once(spark, monkeypatch):
+    read = []
+    monkeypatch.setattr("contrail.regression.logistic.materialize", lambda df, name: read.append(df.count()) or df)
+    df = spark.range(900).selectExpr("cast(id % 3 as double) x", "id % 5 < id % 3 hit")
+    design = build_design(ModelSpec("m", "hit", ("x",)), {})
+    numbers = df.withColumn("hit", df.hit.cast("double"))
+    beta = fit_logistic(df, design, "hit", profile(numbers, design, "hit"), penalty=0.0)
+    assert read == [5]
+    chance = 1 / (1 + np.exp(-beta[0] - beta[1] * np.arange(3)))
+    assert np.isclose(300 * chance.sum(), 180) and np.isclose(300 * chance @ np.arange(3), 300)     # what the optimum must match
+
+
 def test_severe_risk_is_the_penalised_optimum(spark, study, dense):
     train, x, y = dense
     hit = (y > 60).astype(float)
