@@ -12,7 +12,7 @@ from contrail.plans import causes, forecasts
 from contrail.plans.context import study_for
 from contrail.regression.absorbed import fit_absorbed, level_sums
 from contrail.regression.attribution import clustered_covariance, effects_with_covariance, explained_shares
-from contrail.regression.boosted import fit_boosted, predict_boosted
+from contrail.regression.boosted import equal_inputs, fit_boosted, predict_boosted
 from contrail.regression.design import build_design
 from contrail.regression.logistic import fit_logistic
 from contrail.regression.ols import fit_nested, profile
@@ -170,6 +170,12 @@ def test_boosted_trees_find_what_lines_miss(spark):
     assert all(r.predicted is not None for r in predict_boosted(model, odd, spec, ["c"]).collect())
 
 
+def test_trees_read_equal_inputs_once(spark):
+    df = spark.createDataFrame([(1.0, "a", 2.0), (1.0, "a", 6.0), (1.0, None, 3.0), (None, "a", 5.0), (1.0, "a", None)], "x double, c string, y double")
+    got = {(r.x, r.c): (r.y, r.n_equal) for r in equal_inputs(df, ModelSpec("m", "y", ("x",), ("c",))).collect()}
+    assert got == {(1.0, "a"): (4.0, 2.0), (1.0, ""): (3.0, 1.0), (0.0, "a"): (5.0, 1.0)}
+
+
 def test_boosted_trees_beat_the_mean_on_held_out_flights(spark, data_root):
     st = study_for(spark, os.path.join(data_root, "sf0.01"))
     got = forecasts.nonlinear_delay_model(spark, st.data_dir).toPandas()
