@@ -36,8 +36,9 @@ def clustered_effect_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantile_delay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full model's effects on the typical delay and on the latest tenth of flights."""
     st = study_for(spark, data_dir)
-    design = st.fits["fe"].design
-    found = fit_quantiles(st.train, design, Y, profile(st.train, design, Y), (0.5, 0.9))
+    fit = st.fits["fe"]
+    design = fit.design
+    found = fit_quantiles(st.train, design, Y, fit.profile, (0.5, 0.9))
     rows = [(q, name, float(b), loss) for q, (beta, loss) in found.items() for name, b in zip(design.names, beta)]
     return spark.createDataFrame(rows, "quantile double, term string, estimate double, mean_loss double")
 

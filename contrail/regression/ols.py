@@ -200,6 +200,14 @@ class OlsFit:
     scaling: np.ndarray | None = None       # M
     gram: np.ndarray | None = None          # [Z | y - ybar]'[Z | y - ybar]
 
+    @property
+    def profile(self) -> Profile:
+        """The row count, means and scales that the fit was made with; the first term is the intercept."""
+        scale = 1.0 / np.diag(self.scaling)
+        mean = -self.scaling[0] * scale
+        mean[0] = 0.0
+        return Profile(self.n, self.ybar, mean, scale)
+
     @property
     def std_error(self) -> np.ndarray | None:
         if self.cov is None:

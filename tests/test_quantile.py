@@ -62,3 +62,22 @@ def test_equal_outcomes_and_no_rows(spark):
     assert np.allclose(beta, [5, 0], atol=1e-3) and loss < 1e-3
     with pytest.raises(ValueError):
         fit_quantiles(data.limit(0), design, "y", profile(data.limit(0), design, "y"), (0.5,))
+
+
+def test_few_readings_of_the_rows_are_enough(spark):
+    """Delays made up for the test: most are small, some very late, and they rise with x and by group."""
+    data = spark.range(0, 60000, 1, 4).selectExpr(
+        "cast(id % 97 as double) as x", "cast(id % 7 as string) as g",
+        "0.2 * (id % 97) + 3 * (id % 7) - 20 * ln((pmod(xxhash64(id), 1000000) + 1) / 1000001) as y")
+    design = build_design(ModelSpec("m", "y", ("x",), ("g",)), {"g": [str(g) for g in range(7)]})
+    found = fit_quantiles(data, design, "y", profile(data, design, "y"), (0.5, 0.9), most_steps=12)
+    for q, (beta, _) in found.items():
+        assert np.allclose(beta, [-20 * np.log(1 - q), 0.2, *(3 * g for g in range(1, 7))], atol=2.5)
+
+
+def test_a_fit_keeps_the_scales_that_it_was_made_with(spark, sf_tiny):
+    study = study_for(spark, sf_tiny)
+    fit = study.fits["fe"]
+    kept, read = fit.profile, profile(study.train, fit.design, "arr_delay")
+    assert kept.n == read.n and np.isclose(kept.ybar, read.ybar)
+    assert np.allclose(kept.mean, read.mean) and np.allclose(kept.scale, read.scale)
