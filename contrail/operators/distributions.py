Error histogram: predictions are short expressions, worked out once per row

Symptom: prediction_error_histogram spent much of its CPU time on scoring the held-out flights, for the histogram's range and again for its counts.
Evidence: The filter on missing errors repeated the whole prediction, one CASE for each carrier, airport and weekday. The generated method had 10,315 bytes of bytecode; the JVM never compiles methods over 8,000, so it was interpreted for every row.
Fix: A categorical column is one CASE that picks the level's coefficient, and an ungrouped histogram skips missing values in its aggregates instead of by a filter.
Effect: at 1 GB of input CPU 1676 -> 1326 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.26 -> 3.26 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 6143 -> 3521 s, shuffle 1.35 -> 1.35 GB, spill 1.43 -> 1.27 GB, read 19.34 -> 19.34 GB, longest task 46 -> 30 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1479 -> 1296 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 3.27 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -56,24 +56,25 @@ def histogram(df: DataFrame, col: str, bins: int = 50, by: Sequence[str] = (),
             F.count(v).alias("_N")]
     if with_center:
         aggs += [F.avg(v).alias("mean_value"), F.median(v).cast("double").alias("median_value")]
-    vals = df.filter(v.isNotNull())
     lo, hi = _bounds(F.col("_mn"), F.col("_mx"))
     if by:
+        vals = df.filter(v.isNotNull())
         stats = (vals.groupBy(*by).agg(*aggs).filter(F.col("_N") > 0)
                  .withColumns({"_lo": lo, "_hi": hi}).drop("_mn", "_mx").cache())
         keyed = join_small(vals.select(*by, v.alias("_v")), stats.select(*by, "_lo", "_hi"),
                            on=by, how="inner")
         binned = keyed.withColumn("bin", bin_index(F.col("_v"), F.col("_lo"), F.col("_hi"), bins))
     else:
-        row = vals.agg(*aggs).withColumns({"_lo": lo, "_hi": hi}).collect()[0]
+        # Aggregates skip missing values; a filter would work out a derived ``col`` a second time for each row.
+        row = df.agg(*aggs).withColumns({"_lo": lo, "_hi": hi}).collect()[0]
         if not row["_N"]:
             extra = ", mean_value double, median_value double" if with_center else ""
             return df.sparkSession.createDataFrame(
                 [], f"bin int, lo double, hi double, n bigint, density double{extra}, total bigint")
         keep = ["_N", "_lo", "_hi"] + (["mean_value", "median_value"] if with_center else [])
         stats = df.sparkSession.range(1).select(*[F.lit(row[c]).alias(c) for c in keep])
-        binned = vals.withColumn("bin", bin_index(v, F.lit(row["_lo"]), F.lit(row["_hi"]), bins))
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
+        binned = df.select(v.alias("_v"), bin_index(v, F.lit(row["_lo"]), F.lit(row["_hi"]), bins).alias("bin"))
+    counts = binned.groupBy(*by, "bin").agg(F.count("_v").alias("n"))
     grid = stats.withColumn("bin", F.explode(F.sequence(F.lit(1), F.lit(bins))))  # groups x bins
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
     lo_k = _edge(F.col("_lo"), width, F.col("bin"))

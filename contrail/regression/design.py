@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -140,13 +141,22 @@ def union_design(designs: Sequence[Design]) -> Design:
 def linear_predictor(design: Design, beta: np.ndarray, strict_levels: dict[str, list] | None = None) -> Column:
     """sum(beta_j * x_j) as a Spark expression with literal coefficients.
 
+    A categorical column's dummies are one CASE that picks the coefficient of
+    the row's level, so the expression stays short however many levels there are.
     With ``strict_levels``, a row whose categorical value is not among the
     training levels raises an error instead of silently scoring as baseline.
     """
     expr = None
-    for t, b in zip(design.terms, beta):
-        term = F.lit(float(b)) * t.column()
-        expr = term if expr is None else expr + term
+    for (kind, source), terms in groupby(zip(design.terms, beta), key=lambda tb: (tb[0].kind, tb[0].source)):
+        if kind == "dummy":
+            effect = F
+            for t, b in terms:
+                effect = effect.when(F.col(source) == F.lit(t.level), F.lit(float(b)))
+            parts = [effect.otherwise(0.0)]
+        else:
+            parts = [F.lit(float(b)) * t.column() for t, b in terms]
+        for part in parts:
+            expr = part if expr is None else expr + part
     expr = expr if expr is not None else F.lit(0.0)
     if strict_levels:
         for c, lv in strict_levels.items():

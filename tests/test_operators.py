@@ -189,6 +189,14 @@ def test_histogram_counts_sum_to_n_and_integrate_to_one(spark):
     h = D.histogram(spark.createDataFrame(vals, "v double"), "v", bins=7).collect()
     assert sum(r.n for r in h) == 6
     assert abs(sum(r.density * (r.hi - r.lo) for r in h) - 1.0) < 1e-12
+    assert D.histogram(spark.createDataFrame([(None,), (None,)], "v double"), "v").count() == 0
+
+
+def test_histogram_works_out_a_derived_column_once_per_row(spark):
+    x = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (None,)], "x double").repartition(2)
+    h = D.histogram(x.select(F.when(F.col("x") != 2, F.hypot("x", F.lit(0.0))).alias("v")), "v", bins=2)
+    assert h._jdf.queryExecution().optimizedPlan().toString().count("HYPOT") == 1
+    assert [r.n for r in h.orderBy("bin").collect()] == [1, 1]
 
 
 def test_quantile_bins(spark):

@@ -12,6 +12,7 @@ from contrail.config import ModelSpec
 from contrail.plans.context import study_for
 from contrail.regression import inference as I
 from contrail.regression import scoring as S
+from contrail.regression.design import build_design, linear_predictor
 from contrail.regression.linalg import f_sf
 from contrail.regression.ols import fit_nested
 
@@ -77,6 +78,16 @@ def test_unseen_level_fails_prediction(spark):
         S.predict(test, {"c": f}).collect()
 
 
+def test_prediction_picks_each_category_s_coefficient_once(spark):
+    levels = {"c": ["A", "B", "C"], "d": [0, 1]}
+    design = build_design(ModelSpec("m", "y", ("x",), ("c", "d")), levels)
+    predicted = linear_predictor(design, np.array([1.0, 2.0, 10.0, 20.0, 100.0]))
+    rows = [("A", 0, 1.0, 3.0), ("B", 1, 1.0, 113.0), ("C", 0, 2.0, 25.0), ("Z", 1, 0.0, 101.0), (None, None, 0.0, 1.0), ("B", 0, None, None)]
+    df = spark.createDataFrame(rows, "c string, d int, x double, want double").withColumn("got", predicted)
+    assert all(r.got == r.want for r in df.collect())
+    assert df._jdf.queryExecution().analyzed().toString().count("CASE WHEN") == 2      # one for each column, not for each level
+
+
 def test_f_distribution_tail():
     # For d1 = 2 the F tail has the closed form (1 + 2 f / d2) ** (-d2 / 2).
     assert math.isclose(f_sf(3.0, 2, 10), 1.6 ** -5, rel_tol=1e-10)
